@@ -213,7 +213,7 @@ class Star:
     """Dimensions and facts of one build, plus the staged inputs they came from."""
 
     config: WarehouseConfig
-    staged: Staged
+    staged: Staged | None
     calendar: DataFrame
     carrier: DataFrame
     location: DataFrame
@@ -264,6 +264,30 @@ class Star:
             f = f.join(d, sk)
         return f
 
+    def rollup(self, fact: str, columns: Sequence[str], values: Sequence[str]) -> DataFrame:
+        """Sum ``values`` of a fact per combination of dimension ``columns``.
+
+        The fact is first summed on just the surrogate keys the columns need
+        (map-side partial aggregation shrinks it before any exchange), then
+        joined to those dimensions and summed again. Every surrogate key
+        matches one dimension row, so the two-step sum equals a direct one.
+        """
+        f = self.fact(fact)
+        dims = []
+        for c in columns:
+            if c in f.columns:
+                continue
+            dim = dimension_of(c)
+            if dim not in FACT_DIMENSIONS[fact]:
+                raise KeyError(f"{fact} has no link to the {dim} dimension (column {c!r})")
+            if dim not in dims:
+                dims.append(dim)
+        keys = [DIMENSION_ATTRIBUTES[d][0] for d in dims]
+        keys += [c for c in columns if c in f.columns and c not in keys]
+        pre = f.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+        joined = self.attributes(pre, columns, fact_name=fact)
+        return joined.groupBy(*columns).agg(*[F.sum(v).alias(v) for v in values])
+
     def persist(self) -> Star:
         """Keep the tables cached; lost partitions are recomputed from the same plan."""
         for name in ("calendar", "carrier", "location", "product", "account", "fact_ledger",
