@@ -33,7 +33,7 @@ def keep_leaves(df: DataFrame, code: str, within: Sequence[str]) -> DataFrame:
     parents = (df.where(complete)
                .select(*keys, F.explode(proper_prefixes(code)).alias(code))
                .distinct())
-    return df.join(parents, keys + [code], "left_anti")
+    return df.join(parents, keys + [code], "left_anti").select(*df.columns)
 
 
 def flatten_hierarchy(df: DataFrame, code: str, label: str,
