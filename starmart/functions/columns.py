@@ -137,10 +137,10 @@ def format_percent(c: ColumnOrName, grouped: bool = False) -> Column:
     """Percentage label with two decimals ('12.34%'); ``grouped`` adds thousands commas."""
     col = _col(c).cast("double") * 100
     if grouped:
-        text = F.format_number(col, 2)
+        text = F.concat(F.format_number(col, 2), F.lit("%"))
     else:
-        text = F.format_number(col, "0.00")
-    return F.when(col.isNotNull(), F.concat(text, F.lit("%")))
+        text = F.format_string("%.2f%%", col)
+    return F.when(col.isNotNull(), text)
 
 
 def pad_left(c: ColumnOrName, width: int, fill: str = "0") -> Column:
