@@ -1,19 +1,26 @@
 """Publishing the star as Parquet and reading it back for reporting.
 
-Dimensions are written first and read back; the facts are then built from
-the stored dimensions, so their surrogate keys always match the published
-keys, even if an executor is lost and part of a plan is recomputed. A small
-marker table listing every table's stored row count is written last: readers
-only use a folder whose marker exists, so they never mix tables of
-different runs.
+Every build writes a new version folder under the star's root and never
+touches earlier ones, so readers of an older version (a report running while
+the star is rebuilt) keep working. Dimensions are written first and read
+back; the facts are then built from the stored dimensions, so their
+surrogate keys always match the published keys, even if an executor is lost
+and part of a plan is recomputed. A small marker listing every table's
+stored row count is written last, as the version's own partition of
+``_published``; readers take the newest version that has a marker, so they
+never see a half-written build. Old versions are left for the operator's
+retention policy.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.config import WarehouseConfig
@@ -38,11 +45,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def publish_star(spark: SparkSession, raw: RawTables, root: str,
                  config: WarehouseConfig = WarehouseConfig()) -> DataFrame:
-    """Build the star from the raw tables and write its seven tables under ``root``.
+    """Build the star from the raw tables and publish its seven tables as a new version under ``root``.
 
     Returns one row per table with its row count as stored.
     """
-    root = root.rstrip("/")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    base = root.rstrip("/")
+    root = f"{base}/{version}"
     st = Staged.from_raw(raw, config)
     calendar = replace_table(dim_calendar(spark, config.calendar_start, config.calendar_end),
                              f"{root}/dim_calendar")
@@ -64,15 +74,24 @@ def publish_star(spark: SparkSession, raw: RawTables, root: str,
               "fact_enrollment": fe}
     counts = [(name, tables[name].count()) for name in STAR_TABLES]
     report = spark.createDataFrame(counts, "table_name string, rows bigint")
-    report.coalesce(1).write.mode("overwrite").parquet(f"{root}/{MARKER}")
-    return spark.read.parquet(f"{root}/{MARKER}")
+    marker = f"{base}/{MARKER}/version={version}"
+    report.coalesce(1).write.mode("errorifexists").parquet(marker)
+    return spark.read.parquet(marker)
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """Newest published version under ``root``; fails when none is published."""
+    markers = spark.read.parquet(f"{root.rstrip('/')}/{MARKER}")
+    newest = markers.agg(F.max("version").alias("v")).first()["v"]
+    if newest is None:
+        raise FileNotFoundError(f"no published star under {root}")
+    return newest
 
 
 def load_star(spark: SparkSession, root: str,
               config: WarehouseConfig = WarehouseConfig()) -> Star:
-    """Read a published star; fails if its completion marker is missing."""
-    root = root.rstrip("/")
-    spark.read.parquet(f"{root}/{MARKER}")
+    """Read the newest published version of the star under ``root``."""
+    root = f"{root.rstrip('/')}/{latest_version(spark, root)}"
     t = {name: spark.read.parquet(f"{root}/{name}") for name in STAR_TABLES}
     return Star(config, None, t["dim_calendar"], t["dim_carrier"], t["dim_location"],
                 t["dim_product"], t["dim_account"], t["fact_ledger"], t["fact_enrollment"],
@@ -93,6 +112,6 @@ def star_for(spark: SparkSession, source_dir: str,
     root = star_folder(spark, source_dir, config)
     try:
         return load_star(spark, root, config)
-    except AnalysisException:
+    except (AnalysisException, FileNotFoundError):
         publish_star(spark, RawTables.read(spark, source_dir), root, config)
         return load_star(spark, root, config)
