@@ -63,6 +63,15 @@ def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, s
     return cond
 
 
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table (an aggregate without grouping keys) to every row.
+
+    The single row is broadcast, so each task appends it to its own rows; no
+    shuffle of ``df`` and no growth in its row count.
+    """
+    return df.join(F.broadcast(one_row))
+
+
 def attach(cells: DataFrame, values: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``values`` (grouped by ``on``) to ``cells`` null-safely, keeping the cells' columns.
 
@@ -71,7 +80,7 @@ def attach(cells: DataFrame, values: DataFrame, on: Sequence[str], how: str = "l
     """
     extra = [c for c in values.columns if c not in on]
     if not on:
-        return cells.crossJoin(values.select(*extra))
+        return attach_one_row(cells, values.select(*extra))
     renamed = values.select(*[F.col(c).alias(f"__on_{i}") for i, c in enumerate(on)], *extra)
     joined = cells.join(renamed, null_safe_on(cells, renamed, [(c, f"__on_{i}")
                                                                 for i, c in enumerate(on)]), how)

@@ -20,7 +20,8 @@ from starmart.config import (CLAIMS_GROUP, CRITICAL_COLOR, CRITICAL_STATUS, EXPE
                              NORMAL_COLOR, NORMAL_STATUS, OTHER_GROUP, PREMIUM_GROUP,
                              WarehouseConfig)
 from starmart.functions import exact_ratio_at_least
-from starmart.operators.scoped import Scope, attach, report_cells, restrict, safe_ratio, scoped_sums
+from starmart.operators.scoped import (Scope, attach, attach_one_row, report_cells, restrict,
+                                       safe_ratio, scoped_sums)
 from starmart.plans.warehouse import DIMENSION_ATTRIBUTES, FACT_DIMENSIONS, Star, dimension_of
 
 ENROLLMENT = "fact_enrollment"
@@ -206,10 +207,12 @@ def _ranked(star: Star, by: Sequence[str], filters: Mapping | None,
     unfiltered = {c: v for c, v in filters.items() if c != "modality"}
     base = _base(star, ENROLLMENT, by, unfiltered, {"lives": ("lives", Scope())})
     sums = restrict(base, unfiltered).groupBy(*by).agg(F.sum("lives").cast("bigint").alias("lives"))
-    # Every modality of the carrier dimension: a short list of labels.
+    # The report lists every modality in every cell, so the grid is cells times
+    # modalities by definition; modalities are the few carrier types of the
+    # carrier dimension, broadcast to the tasks holding the cells.
     modalities = star.carrier.select("modality").distinct()
     cells = report_cells(base, others, unfiltered)
-    grid = cells.crossJoin(F.broadcast(modalities)) if others else modalities
+    grid = cells.join(F.broadcast(modalities)) if others else modalities
     out = attach(grid, sums, list(by))
     order = Window.orderBy(F.col("lives").desc_nulls_last())
     if others:
@@ -266,7 +269,7 @@ def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (),
 def _full_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
     """Null-safe full outer join on ``by``, one column per ``by`` name."""
     if not by:
-        return a.crossJoin(b)
+        return attach_one_row(a, b)
     rb = b.select(*[F.col(c).alias(f"__r_{c}") for c in by],
                   *[c for c in b.columns if c not in by])
     cond = F.lit(True)

@@ -15,6 +15,7 @@ from starmart.config import INCOME_STATEMENT_PREFIXES
 from starmart.functions import title_case
 from starmart.operators.filters import keep_prefixes
 from starmart.operators.hierarchy import keep_leaves, proper_prefixes
+from starmart.operators.scoped import attach_one_row
 from starmart.plans.warehouse import carrier_locations
 
 
@@ -156,10 +157,10 @@ def _dimension_key_check(table: str, dim: DataFrame, key: str) -> DataFrame:
         F.count(F.when(F.col("n") >= 2, 1)).alias("repeated"),
     )
     # Values inside 1..rows, counted once each; the rest of 1..rows is missing.
-    in_range = per_value.crossJoin(stats.select(F.col("rows").alias("__rows"))).where(
+    in_range = attach_one_row(per_value, stats.select(F.col("rows").alias("__rows"))).where(
         (F.col(key) >= 1) & (F.col(key) <= F.col("__rows"))).agg(
         F.count(F.lit(1)).alias("present"))
-    return stats.crossJoin(in_range).select(
+    return attach_one_row(stats, in_range).select(
         F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
         F.col("rows").cast("bigint").alias("rows"),
         (F.col("rows") - F.col("present")).cast("bigint").alias("unmatched"),

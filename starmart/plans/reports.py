@@ -17,7 +17,7 @@ from starmart.config import (CLAIMS_GROUP, NORMAL_STATUS, OTHER_GROUP, PREMIUM_G
                              CRITICAL_STATUS)
 from starmart.functions import exact_ratio_at_least
 from starmart.operators.keys import assign_keys
-from starmart.operators.scoped import Scope, restrict, safe_ratio, value_filter
+from starmart.operators.scoped import Scope, attach_one_row, restrict, safe_ratio, value_filter
 from starmart.plans.measures import ENROLLMENT, LEDGER, _ranked, all_of, evaluate, terms_table
 from starmart.plans.warehouse import DIMENSION_ATTRIBUTES, Star, dimension_of
 
@@ -65,7 +65,7 @@ def breakdown(star: Star, measures: Sequence[str], by: Sequence[str],
 def share_of_total(cells: DataFrame, value: str, name: str = "share") -> DataFrame:
     """Each row's part of the total of ``value`` over all rows (a one-row total, attached)."""
     total = cells.agg(F.sum(value).alias("__total"))
-    return cells.crossJoin(total).withColumn(name, safe_ratio(value, "__total")).drop("__total")
+    return attach_one_row(cells, total).withColumn(name, safe_ratio(value, "__total")).drop("__total")
 
 
 def stacked_share(cells: DataFrame, value: str, within: Sequence[str],
