@@ -149,7 +149,15 @@ def account_base(ledger: DataFrame, one_label_per_code: bool = False) -> DataFra
 
 def dim_account(ledger: DataFrame, one_label_per_code: bool = False) -> DataFrame:
     """Classified chart of accounts flattened to four levels by code prefix."""
-    base = account_base(ledger, one_label_per_code)
+    return accounts_from_base(account_base(ledger, one_label_per_code), one_label_per_code)
+
+
+def accounts_from_base(base: DataFrame, one_label_per_code: bool = False) -> DataFrame:
+    """The account dimension from the distinct (code, description) pairs of ``account_base``.
+
+    ``base`` is read once per hierarchy level, so callers holding a large
+    ledger pass a stored copy of it.
+    """
     flat = flatten_hierarchy(base, "account_code", "description")
     levels = ["level_1", "level_2", "level_3", "level_4"]
     order = ["account_code"] if one_label_per_code else ["account_code", "description", *levels]
@@ -186,6 +194,18 @@ def fact_ledger(leaves: DataFrame, calendar: DataFrame, carrier: DataFrame, acco
                     balance_change("opening", "closing").alias("change"))
 
 
+ENROLLMENT_GRAIN = ("period", "carrier_id", "plan_code", "state", "city")
+
+
+def enrollment_grain(enrollment: DataFrame) -> DataFrame:
+    """Staged lives summed on the natural keys the fact and the location dimension use.
+
+    Summing again is harmless, so the result can stand in for the staged rows
+    wherever only these columns are read.
+    """
+    return enrollment.groupBy(*ENROLLMENT_GRAIN).agg(F.sum("lives").cast("long").alias("lives"))
+
+
 def fact_enrollment(enrollment: DataFrame, calendar: DataFrame, carrier: DataFrame,
                     products_keyed: DataFrame, location: DataFrame,
                     product_key_with_carrier: bool = False) -> DataFrame:
@@ -195,8 +215,7 @@ def fact_enrollment(enrollment: DataFrame, calendar: DataFrame, carrier: DataFra
     (every later join multiplies a whole group alike) and shrinks the input of
     the joins.
     """
-    grain = ["period", "carrier_id", "plan_code", "state", "city"]
-    pre = enrollment.groupBy(*grain).agg(F.sum("lives").cast("long").alias("lives"))
+    pre = enrollment_grain(enrollment)
     f = lookup_keys(pre, calendar, [("period", "day")], ["date_sk"], broadcast=True)
     f = lookup_keys(f, carrier, [("carrier_id", "carrier_id")], ["carrier_sk"])
     product_on = [("plan_code", "plan_code")]

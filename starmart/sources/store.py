@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.config import WarehouseConfig
-from starmart.plans.warehouse import (RawTables, Staged, Star, dim_account, dim_calendar,
-                                      dim_carrier, dim_location, dim_product, fact_enrollment,
-                                      fact_ledger, keyed_products, ledger_leaves)
+from starmart.plans.warehouse import (RawTables, Staged, Star, account_base, accounts_from_base,
+                                      dim_calendar, dim_carrier, dim_location, dim_product,
+                                      enrollment_grain, fact_enrollment, fact_ledger,
+                                      keyed_products, ledger_leaves)
 from starmart.operators.filters import keep_prefixes
 from starmart.config import INCOME_STATEMENT_PREFIXES
 from starmart.session import scratch_root
@@ -34,7 +35,8 @@ from starmart.session import scratch_root
 STAR_TABLES = ("dim_calendar", "dim_carrier", "dim_location", "dim_product", "dim_account",
                "fact_ledger", "fact_enrollment")
 MARKER = "_published"
-PRODUCT_KEYS = "_work/product_keys"
+WORK = "_work"
+PRODUCT_KEYS = f"{WORK}/product_keys"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -57,16 +59,23 @@ def publish_star(spark: SparkSession, raw: RawTables, root: str,
     calendar = replace_table(dim_calendar(spark, config.calendar_start, config.calendar_end),
                              f"{root}/dim_calendar")
     carrier = replace_table(dim_carrier(st.carriers, config), f"{root}/dim_carrier")
-    location = replace_table(dim_location(st.enrollment, st.carriers, config.normalize_cities),
+    # The two large inputs are each staged and scanned once: enrollment summed
+    # to its natural grain, and the income-statement part of the ledger. Every
+    # later step reads these stored copies.
+    grain = replace_table(enrollment_grain(st.enrollment), f"{root}/{WORK}/enrollment_grain")
+    income = replace_table(keep_prefixes(st.ledger, "account_code", INCOME_STATEMENT_PREFIXES),
+                           f"{root}/{WORK}/income_ledger")
+    location = replace_table(dim_location(grain, st.carriers, config.normalize_cities),
                              f"{root}/dim_location")
     products_keyed = replace_table(keyed_products(st.products), f"{root}/{PRODUCT_KEYS}")
     product = replace_table(dim_product(products_keyed), f"{root}/dim_product")
-    account = replace_table(dim_account(st.ledger, config.one_label_per_code),
+    pairs = replace_table(account_base(income, config.one_label_per_code),
+                          f"{root}/{WORK}/account_base")
+    account = replace_table(accounts_from_base(pairs, config.one_label_per_code),
                             f"{root}/dim_account")
-    leaves = ledger_leaves(keep_prefixes(st.ledger, "account_code", INCOME_STATEMENT_PREFIXES))
-    fl = replace_table(fact_ledger(leaves, calendar, carrier, account, location),
+    fl = replace_table(fact_ledger(ledger_leaves(income), calendar, carrier, account, location),
                        f"{root}/fact_ledger")
-    fe = replace_table(fact_enrollment(st.enrollment, calendar, carrier, products_keyed, location,
+    fe = replace_table(fact_enrollment(grain, calendar, carrier, products_keyed, location,
                                        config.product_key_with_carrier),
                        f"{root}/fact_enrollment")
     tables = {"dim_calendar": calendar, "dim_carrier": carrier, "dim_location": location,
