@@ -328,3 +328,35 @@ def enrollment_slice_by_product(star: Star, plan_status: str = "Ativo",
 def ledger_slice_by_region(star: Star, region: str = "Nordeste",
                            account_type: str = "Despesa") -> DataFrame:
     return slice_fact(star, LEDGER, {"region": [region], "account_type": [account_type]})
+
+
+# ---------------------------------------------------------------- trends and rivals
+
+def lives_change_by_carrier_month(star: Star) -> DataFrame:
+    """Each carrier's lives per month next to its previous month with data, and the change.
+
+    Lives are summed to (carrier, month) first, so the window holds one row
+    per month of a carrier, however many enrollment rows that carrier has.
+    The first month of a carrier has no previous lives and no change.
+    """
+    monthly = evaluate(star, ["total_lives"], ["carrier_id", "day"])
+    w = Window.partitionBy("carrier_id").orderBy("day")
+    previous = F.lag("total_lives").over(w)
+    return monthly.select(
+        "carrier_id", F.col("day").alias("month"), F.col("total_lives").alias("lives"),
+        previous.alias("previous_lives"), (F.col("total_lives") - previous).alias("change"))
+
+
+def carrier_share_rank_by_state(star: Star) -> DataFrame:
+    """Every carrier's share of the lives in each member state, and its dense rank there.
+
+    The rank orders carriers by lives, most first, within the state; a
+    carrier's share is its lives over all lives of the state.
+    """
+    cells = evaluate(star, ["total_lives"], ["state", "carrier_id"])
+    state = Window.partitionBy("state")
+    ranked = Window.partitionBy("state").orderBy(F.col("total_lives").desc())
+    return cells.select(
+        "state", "carrier_id", F.col("total_lives").alias("lives"),
+        safe_ratio(F.col("total_lives"), F.sum("total_lives").over(state)).alias("share"),
+        F.dense_rank().over(ranked).cast("bigint").alias("rank"))
