@@ -360,3 +360,20 @@ def carrier_share_rank_by_state(star: Star) -> DataFrame:
         "state", "carrier_id", F.col("total_lives").alias("lives"),
         safe_ratio(F.col("total_lives"), F.sum("total_lives").over(state)).alias("share"),
         F.dense_rank().over(ranked).cast("bigint").alias("rank"))
+
+
+def loss_ratio_trend_by_carrier(star: Star) -> DataFrame:
+    """Loss ratio per carrier and quarter next to the carrier's previous quarter with data.
+
+    ``turned_critical`` marks a critical quarter whose previous quarter was
+    not critical or did not exist, so a run of critical quarters is flagged once.
+    """
+    cells = evaluate(star, ["loss_ratio", "loss_ratio_status"], ["carrier_id", "year", "quarter"])
+    w = Window.partitionBy("carrier_id").orderBy("year", "quarter")
+    critical = F.col("loss_ratio_status") == F.lit(CRITICAL_STATUS)
+    flagged = cells.withColumn("critical", critical)
+    return flagged.select(
+        "carrier_id", "year", "quarter", "loss_ratio",
+        F.lag("loss_ratio").over(w).alias("previous_loss_ratio"), "critical",
+        (F.col("critical") & ~F.coalesce(F.lag("critical").over(w), F.lit(False)))
+        .alias("turned_critical"))
