@@ -254,11 +254,28 @@ def describe_raw_columns(spark, source_dir):
 
 # ---------------------------------------------------------------- streaming
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_enrollment_lives(spark, source_dir):
-    """Run the enrollment stream over the folder's enrollment files and return its table."""
+    """Run the enrollment stream over the folder's enrollment files and return its table.
+
+    The enrollment table is either one Parquet file in the folder (files named
+    ``enrollment_counts*.parquet`` are streamed as they land) or a folder of
+    part files (every Parquet file inside it is streamed).
+    """
     checkpoint_dir(spark)
     root = _work_folder(spark, "stream", source_dir)
-    return run_enrollment_lives(spark, source_dir, "enrollment_counts*.parquet",
+    table = f"{source_dir.rstrip('/')}/enrollment_counts.parquet"
+    if _is_folder(spark, table):
+        folder, pattern = table, "*.parquet"
+    else:
+        folder, pattern = source_dir, "enrollment_counts*.parquet"
+    return run_enrollment_lives(spark, folder, pattern,
                                 f"{root}/lives_by_period_carrier", f"{root}/checkpoint")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from starmart import jobs
 from starmart.plans.staging import stage_enrollment
 from starmart.streaming.enrollment import lives_by_period_carrier, run_enrollment_lives
 
@@ -38,3 +39,12 @@ def test_stream_resumes_and_matches_batch(spark):
     assert_same_rows(both.collect(), second.collect())
     got = {(str(r["period"]), r["carrier_id"]): (r["lives"], r["rows"]) for r in second.collect()}
     assert got[("2024-01-01", "1")] == (17, 3)
+
+
+def test_stream_job_reads_a_folder_table(spark):
+    source = tempfile.mkdtemp(prefix="starmart-stream-folder-")
+    spark.createDataFrame(FIRST + SECOND, SCHEMA).repartition(3).write.parquet(
+        f"{source}/enrollment_counts.parquet")
+    got = jobs.stream_enrollment_lives(spark, source)
+    both = lives_by_period_carrier(stage_enrollment(spark.createDataFrame(FIRST + SECOND, SCHEMA)))
+    assert_same_rows(both.collect(), got.collect())
