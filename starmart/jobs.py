@@ -49,66 +49,81 @@ def _work_folder(spark: SparkSession, kind: str, source_dir: str) -> str:
 # ---------------------------------------------------------------- staging
 
 def stage_carriers(spark, source_dir):
+    """Carrier registry rows with a registration id, renamed to English columns."""
     return _staged(spark, source_dir).carriers
 
 
 def stage_products(spark, source_dir):
+    """Plan catalog rows, typed and renamed."""
     return _staged(spark, source_dir).products
 
 
 def stage_enrollment(spark, source_dir):
+    """Enrollment counts typed, with only rows holding active lives."""
     return _staged(spark, source_dir).enrollment
 
 
 def stage_enrollment_padded_ids(spark, source_dir):
+    """Staged enrollment with carrier ids left-padded to six digits, to match the registry."""
     return staging.stage_enrollment(_table(spark, source_dir, "enrollment_counts"), id_width=6)
 
 
 def stage_ledger(spark, source_dir):
+    """Ledger balances parsed from decimal-comma text, without all-zero balances."""
     return _staged(spark, source_dir).ledger
 
 
 # ---------------------------------------------------------------- dimensions and facts
 
 def dim_carrier(spark, source_dir):
+    """Carrier dimension: keyed carriers with display name and carrier group."""
     return wh.dim_carrier(_staged(spark, source_dir).carriers, DEFAULT)
 
 
 def dim_location(spark, source_dir):
+    """Location dimension: member and headquarters (state, city) pairs with region."""
     st = _staged(spark, source_dir)
     return wh.dim_location(st.enrollment, st.carriers)
 
 
 def dim_location_normalized(spark, source_dir):
+    """Location dimension with member cities title-cased too, merging case variants."""
     st = _staged(spark, source_dir)
     return wh.dim_location(st.enrollment, st.carriers, normalize_cities=True)
 
 
 def dim_product(spark, source_dir):
+    """Product dimension: keyed plans with blank attributes labelled."""
     return wh.dim_product(wh.keyed_products(_staged(spark, source_dir).products))
 
 
 def dim_account(spark, source_dir):
+    """Account dimension: income-statement accounts, classified and flattened to four levels."""
     return wh.dim_account(_staged(spark, source_dir).ledger)
 
 
 def dim_account_one_label(spark, source_dir):
+    """Account dimension with one description per code, so wordings do not multiply rows."""
     return wh.dim_account(_staged(spark, source_dir).ledger, one_label_per_code=True)
 
 
 def ledger_leaves(spark, source_dir):
+    """Staged ledger rows that are leaves within their carrier and period."""
     return wh.ledger_leaves(_staged(spark, source_dir).ledger)
 
 
 def fact_ledger(spark, source_dir):
+    """Ledger fact of the published star."""
     return star_for(spark, source_dir).fact_ledger
 
 
 def fact_enrollment(spark, source_dir):
+    """Enrollment fact of the published star."""
     return star_for(spark, source_dir).fact_enrollment
 
 
 def fact_enrollment_carrier_plan_key(spark, source_dir):
+    """Enrollment fact where plans match on code and carrier, removing plan-code fan-out."""
     config = dataclasses.replace(DEFAULT, product_key_with_carrier=True)
     return star_for(spark, source_dir, config).fact_enrollment
 
@@ -122,35 +137,42 @@ def build_warehouse(spark, source_dir):
 # ---------------------------------------------------------------- data quality
 
 def ledger_join_losses(spark, source_dir):
+    """Leaf ledger rows and amounts the ledger fact drops, by first failing lookup."""
     star = star_for(spark, source_dir)
     return quality.ledger_join_losses(_staged(spark, source_dir).ledger, star.calendar,
                                       star.carrier, star.account, star.location)
 
 
 def enrollment_join_losses(spark, source_dir):
+    """Staged enrollment rows and lives the enrollment fact drops, by first failing lookup."""
     star = star_for(spark, source_dir)
     return quality.enrollment_join_losses(_staged(spark, source_dir).enrollment, star.calendar,
                                           star.carrier, star.product, star.location)
 
 
 def account_label_variants(spark, source_dir):
+    """Income-statement account codes described in more than one way."""
     return quality.account_label_variants(_staged(spark, source_dir).ledger,
                                           star_for(spark, source_dir).account)
 
 
 def plan_code_collisions(spark, source_dir):
+    """Plan codes listed more than once in the catalog."""
     return quality.plan_code_collisions(_staged(spark, source_dir).products)
 
 
 def city_spelling_variants(spark, source_dir):
+    """Cities present in the location dimension under several spellings."""
     return quality.city_spelling_variants(star_for(spark, source_dir).location)
 
 
 def leaf_root_reconciliation(spark, source_dir):
+    """Per carrier and period, leaf closing balances against top-level ones."""
     return quality.leaf_root_reconciliation(_staged(spark, source_dir).ledger)
 
 
 def star_integrity_report(spark, source_dir):
+    """Unmatched and repeated keys of the published star."""
     return quality.star_integrity_report(star_for(spark, source_dir).tables())
 
 
@@ -231,24 +253,29 @@ def _ingest(spark, source_dir) -> tuple[delivered.IngestRun, DataFrame, DataFram
 
 
 def detect_file_encodings(spark, source_dir):
+    """Encoding of each delivered file, judged on all of its bytes."""
     return delivered.detect_encodings(_table(spark, source_dir, "csv_lines"))
 
 
 def quarantine_malformed_lines(spark, source_dir):
+    """Data lines whose field count differs from their file's header."""
     return delivered.quarantine_malformed_lines(_table(spark, source_dir, "csv_lines"),
                                                 _table(spark, source_dir, "load_manifest"))
 
 
 def ingest_raw_sources(spark, source_dir):
+    """Load every manifest entry into raw string tables; one report row per entry."""
     return _ingest(spark, source_dir)[0].report
 
 
 def raw_row_counts(spark, source_dir):
+    """Per source, files, data lines, malformed lines and stored rows of one load."""
     run, lines, manifest = _ingest(spark, source_dir)
     return delivered.raw_row_counts(spark, run, lines, manifest)
 
 
 def describe_raw_columns(spark, source_dir):
+    """Columns of each stored raw table, in order."""
     return delivered.describe_raw_columns(spark, _ingest(spark, source_dir)[0])
 
 

@@ -131,40 +131,49 @@ def critical_loss_ratio_by_carrier_year(star: Star) -> DataFrame:
 
 
 def total_change_by_account_type_year(star: Star) -> DataFrame:
+    """Sum of balance change by account type and year."""
     return evaluate(star, ["total_change"], ["account_type", "year"])
 
 
 def premium_revenue_by_carrier_quarter(star: Star) -> DataFrame:
+    """Premium revenue per carrier and quarter."""
     return evaluate(star, ["premium_revenue"], ["carrier_id", "year", "quarter"])
 
 
 def claims_expense_by_carrier_quarter(star: Star) -> DataFrame:
+    """Claims expense per carrier and quarter."""
     return evaluate(star, ["claims_expense"], ["carrier_id", "year", "quarter"])
 
 
 def operating_profit_by_carrier_year(star: Star) -> DataFrame:
+    """Premium revenue minus claims expense per carrier and year."""
     return evaluate(star, ["operating_profit"], ["carrier_id", "year"])
 
 
 def loss_ratio_by_carrier_quarter(star: Star) -> DataFrame:
+    """Claims over premiums on closing balances, per carrier and quarter."""
     return evaluate(star, ["loss_ratio"], ["carrier_id", "year", "quarter"])
 
 
 def loss_ratio_flags_by_carrier(star: Star) -> DataFrame:
+    """Colour and status label of each carrier's loss ratio over all periods."""
     out = evaluate(star, ["loss_ratio", "loss_ratio_color", "loss_ratio_status"], ["carrier_id"])
     return out.select("carrier_id", "loss_ratio", F.col("loss_ratio_color").alias("color"),
                       F.col("loss_ratio_status").alias("status"))
 
 
 def other_expenses_by_carrier_year(star: Star) -> DataFrame:
+    """Expenses outside the claims group per carrier and year."""
     return evaluate(star, ["other_expenses"], ["carrier_id", "year"])
 
 
 def premium_revenue_by_account_group(star: Star) -> DataFrame:
+    """Premium revenue against each account group (the fixed group replaces the grouping)."""
     return evaluate(star, ["premium_revenue"], ["account_group"])
 
 
 def finance_pivot_carrier_by_group(star: Star) -> DataFrame:
+    """Carriers in rows, account groups in columns, balance change in the cells."""
     base = star.rollup(LEDGER, ["carrier_id", "account_group"], ["change", "closing"])
     pivot = pivot_matrix(base, ["carrier_id"], "account_group", ACCOUNT_GROUP_COLUMNS, "change")
     ratio = evaluate(star, ["loss_ratio"], ["carrier_id"]).withColumnRenamed("carrier_id", "__cid")
@@ -175,6 +184,7 @@ def finance_pivot_carrier_by_group(star: Star) -> DataFrame:
 
 
 def finance_kpi_cards(star: Star) -> DataFrame:
+    """One row of headline financial measures."""
     out = kpi_summary(star, ["total_change", "premium_revenue", "claims_expense",
                              "operating_profit", "other_expenses", "loss_ratio",
                              "loss_ratio_status"])
@@ -184,30 +194,36 @@ def finance_kpi_cards(star: Star) -> DataFrame:
 # ---------------------------------------------------------------- market page
 
 def total_lives_by_month_state(star: Star) -> DataFrame:
+    """Active lives by month and member state."""
     out = evaluate(star, ["total_lives"], ["day", "state"])
     return out.select(F.col("day").alias("month"), "state", F.col("total_lives").alias("lives"))
 
 
 def modality_lives_by_year(star: Star) -> DataFrame:
+    """Active lives by carrier modality and year."""
     out = evaluate(star, ["modality_lives"], ["modality", "year"])
     return out.withColumnRenamed("modality_lives", "lives")
 
 
 def modality_rank_by_state(star: Star) -> DataFrame:
+    """Dense rank of every carrier modality by lives within each member state."""
     return _ranked(star, ["state", "modality"], None, star.config)
 
 
 def top_modality_lives_by_state(star: Star) -> DataFrame:
+    """Lives of the top-ranked modalities per state; other modalities blank."""
     r = _ranked(star, ["state", "modality"], None, star.config)
     return r.select("state", "modality", "rank",
                     F.when(F.col("rank") <= star.config.top_k, F.col("lives")).alias("top_lives"))
 
 
 def group_share_by_state_city(star: Star) -> DataFrame:
+    """Share of lives held by the carrier group in each member city."""
     return evaluate(star, ["group_share"], ["state", "city"])
 
 
 def city_sort_key(star: Star) -> DataFrame:
+    """The group's share over every city of the same name, used to sort city lists."""
     out = evaluate(star, ["city_sort_key"], ["state", "city"])
     return out.withColumnRenamed("city_sort_key", "sort_key")
 
@@ -224,30 +240,36 @@ def city_list_order(star: Star) -> DataFrame:
 
 
 def focal_market_share_by_month(star: Star) -> DataFrame:
+    """The focal carrier's share of all lives per month."""
     out = evaluate(star, ["market_share"], ["day"])
     return out.select(F.col("day").alias("month"), "market_share")
 
 
 def focal_market_share_by_modality(star: Star) -> DataFrame:
+    """Focal market share per modality; the denominator lifts carrier restrictions."""
     return evaluate(star, ["market_share"], ["modality"])
 
 
 def focal_share_within_group_by_month(star: Star) -> DataFrame:
+    """The focal carrier's share of the carrier group's lives per month."""
     out = evaluate(star, ["share_within_group"], ["day"])
     return out.select(F.col("day").alias("month"), F.col("share_within_group").alias("share"))
 
 
 def focal_share_within_state_by_month(star: Star) -> DataFrame:
+    """The focal carrier's lives over all lives of the focal state, per month."""
     out = evaluate(star, ["share_within_state"], ["day"])
     return out.select(F.col("day").alias("month"), F.col("share_within_state").alias("share"))
 
 
 def focal_share_within_state_filtered(star: Star) -> DataFrame:
+    """The focal share within the focal state under a state slicer."""
     out = evaluate(star, ["share_within_state"], (), {"state": [star.config.focal_state]})
     return out.select(F.col("share_within_state").alias("share"))
 
 
 def market_share_labels(star: Star) -> DataFrame:
+    """Formatted percentage labels of the focal carrier's monthly shares."""
     out = evaluate(star, ["market_share", "share_within_group"], ["day"])
     return out.select(F.col("day").alias("month"),
                       format_percent("market_share").alias("market_share_label"),
@@ -256,6 +278,7 @@ def market_share_labels(star: Star) -> DataFrame:
 
 
 def group_share_by_region_month(star: Star) -> DataFrame:
+    """The carrier group's share of lives by region and month."""
     group = ("carrier_group", star.config.group_label)
     t = terms_table(star, ENROLLMENT, ["region", "day"], None,
                     {"group_lives": ("lives", Scope(fixed=(group,))),
@@ -265,6 +288,7 @@ def group_share_by_region_month(star: Star) -> DataFrame:
 
 
 def focal_market_share_by_city(star: Star) -> DataFrame:
+    """The focal carrier's lives and market share in each member city."""
     focal = ("carrier_id", star.config.focal_carrier)
     t = terms_table(star, ENROLLMENT, ["state", "city"], None,
                     {"focal_lives": ("lives", Scope(fixed=(focal,))),
@@ -274,29 +298,34 @@ def focal_market_share_by_city(star: Star) -> DataFrame:
 
 
 def market_kpi_cards(star: Star) -> DataFrame:
+    """One row of headline market measures."""
     out = kpi_summary(star, ["total_lives", "group_share", "market_share", "share_within_group",
                              "share_within_state"])
     return out
 
 
 def lives_share_by_region(star: Star) -> DataFrame:
+    """Each region's lives and its share of all lives."""
     cells = evaluate(star, ["total_lives"], ["region"]).withColumnRenamed("total_lives", "lives")
     return share_of_total(cells, "lives")
 
 
 def modality_share_within_state(star: Star) -> DataFrame:
+    """Each modality's share of the lives of its state (a stacked bar)."""
     cells = evaluate(star, ["total_lives"], ["state", "modality"]).withColumnRenamed(
         "total_lives", "lives")
     return stacked_share(cells, "lives", ["state"])
 
 
 def lives_pivot_state_by_contract(star: Star) -> DataFrame:
+    """Member states in rows, contract types in columns, lives in the cells."""
     base = star.rollup(ENROLLMENT, ["state", "contract_type"], ["lives"])
     return pivot_matrix(base, ["state"], "contract_type", CONTRACT_TYPE_COLUMNS, "lives",
                         other="other_types")
 
 
 def region_breakdown_both_facts(star: Star) -> DataFrame:
+    """Measures of both facts side by side by region."""
     out = breakdown(star, ["total_lives", "premium_revenue", "claims_expense"], ["region"])
     return out.withColumnRenamed("total_lives", "lives")
 
@@ -322,11 +351,13 @@ def carrier_scorecard(star: Star) -> DataFrame:
 
 def enrollment_slice_by_product(star: Star, plan_status: str = "Ativo",
                                 coverage: str = "Médico-hospitalar") -> DataFrame:
+    """Enrollment fact rows under a product slicer."""
     return slice_fact(star, ENROLLMENT, {"plan_status": [plan_status], "coverage": [coverage]})
 
 
 def ledger_slice_by_region(star: Star, region: str = "Nordeste",
                            account_type: str = "Despesa") -> DataFrame:
+    """Ledger fact rows under a region slicer."""
     return slice_fact(star, LEDGER, {"region": [region], "account_type": [account_type]})
 
 
