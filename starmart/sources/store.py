@@ -15,6 +15,7 @@ retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import os
 import uuid
@@ -81,8 +82,11 @@ def publish_star(spark: SparkSession, raw: RawTables, root: str,
     tables = {"dim_calendar": calendar, "dim_carrier": carrier, "dim_location": location,
               "dim_product": product, "dim_account": account, "fact_ledger": fl,
               "fact_enrollment": fe}
-    counts = [(name, tables[name].count()) for name in STAR_TABLES]
-    report = spark.createDataFrame(counts, "table_name string, rows bigint")
+    # All seven stored row counts in one job, one tiny row per table.
+    report = functools.reduce(DataFrame.unionByName, [
+        tables[name].agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
+        for name in STAR_TABLES])
     marker = f"{base}/{MARKER}/version={version}"
     report.coalesce(1).write.mode("errorifexists").parquet(marker)
     return spark.read.parquet(marker)
