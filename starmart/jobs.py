@@ -224,6 +224,7 @@ ledger_slice_by_region = _report(reports.ledger_slice_by_region)
 lives_change_by_carrier_month = _report(reports.lives_change_by_carrier_month)
 carrier_share_rank_by_state = _report(reports.carrier_share_rank_by_state)
 loss_ratio_trend_by_carrier = _report(reports.loss_ratio_trend_by_carrier)
+focal_share_change_by_state_month = _report(reports.focal_share_change_by_state_month)
 
 
 def measure_under_any_context(spark, source_dir):

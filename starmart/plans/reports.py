@@ -408,3 +408,25 @@ def loss_ratio_trend_by_carrier(star: Star) -> DataFrame:
         F.lag("loss_ratio").over(w).alias("previous_loss_ratio"), "critical",
         (F.col("critical") & ~F.coalesce(F.lag("critical").over(w), F.lit(False)))
         .alias("turned_critical"))
+
+
+def focal_share_change_by_state_month(star: Star) -> DataFrame:
+    """The focal carrier's share of lives per member state and month, against the previous month.
+
+    Lives are summed to (state, month, carrier) before the focal carrier's
+    part is taken, so each state's window holds one row per month. A month
+    where the focal carrier holds no lives in a state has focal lives 0 and
+    share 0, so entering or leaving a state shows as a change. The previous
+    share is the state's previous month with data; the first month has none.
+    """
+    cells = star.rollup(ENROLLMENT, ["state", "day", "carrier_id"], ["lives"])
+    focal = F.col("carrier_id") == F.lit(star.config.focal_carrier)
+    monthly = cells.groupBy("state", "day").agg(
+        F.sum(F.when(focal, F.col("lives")).otherwise(F.lit(0))).cast("bigint")
+        .alias("focal_lives"),
+        F.sum("lives").cast("bigint").alias("lives"))
+    share = monthly.withColumn("share", safe_ratio("focal_lives", "lives"))
+    previous = F.lag("share").over(Window.partitionBy("state").orderBy("day"))
+    return share.select(
+        "state", F.col("day").alias("month"), "focal_lives", "lives", "share",
+        previous.alias("previous_share"), (F.col("share") - previous).alias("change"))
