@@ -9,6 +9,8 @@ two things, the document may not name one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,17 @@ def words_and_template(text: Column) -> Column:
     return F.struct(bare(text).alias("plain"), bare(typed).alias("template"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often a function inside refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _windows(template: Column, size: int) -> Column:
-    starts = F.when(F.size(template) >= size, F.sequence(F.lit(1), F.size(template) - size + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, size)))
+    def hashes(words: Column) -> Column:
+        starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+
+    return _once(F.transform(template, lambda w: F.xxhash64(w)), hashes)
 
 
 def _is_slot(word: Column) -> Column:
@@ -74,11 +84,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     lists = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(
         F.collect_list(F.struct("at", "item_id", "plain", "template")).alias("hits"))
     found = (texts.join(lists, F.col("doc_id") == F.col("hit_id"))
-             .select("doc_id", "hits", words_and_template(F.col("text")).alias("w"))
-             .select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
-                 h["at"].alias("at"), h["item_id"].alias("item_id"), h["plain"].alias("theirs"),
-                 h["template"].alias("template"), F.slice("w.plain", h["at"] + 1, size).alias("ours"),
-                 F.slice("w.template", h["at"] + 1, size).alias("our_template")))).alias("h"))
+             .select("doc_id", F.explode(_once(words_and_template(F.col("text")), lambda w: F.transform(
+                 "hits", lambda h: F.struct(
+                     h["at"].alias("at"), h["item_id"].alias("item_id"), h["plain"].alias("theirs"),
+                     h["template"].alias("template"), F.slice(w["plain"], h["at"] + 1, size).alias("ours"),
+                     F.slice(w["template"], h["at"] + 1, size).alias("our_template"))))).alias("h"))
              .select("doc_id", "h.*"))
     pairs = F.filter(F.arrays_zip("template", "theirs", "ours"), lambda p: _is_slot(p["template"]))
     different = lambda field: F.size(F.array_distinct(F.transform("pairs", lambda p: p[field])))

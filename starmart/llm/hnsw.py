@@ -27,7 +27,9 @@ def select_links(vectors: np.ndarray, own: np.ndarray, near: np.ndarray, sims: n
     # The nearest others fill what is left, so that dense groups stay linked inside.
     rank = np.where(chosen, 0, np.where(valid, 1, 2)) * near.shape[1] + np.arange(near.shape[1])
     order = np.argsort(rank, axis=1)[:, :LINKS]
-    return np.where(np.take_along_axis(valid, order, 1), np.take_along_axis(near, order, 1), -1).astype(np.int32)
+    links = np.full((len(near), LINKS), -1, dtype=np.int32)
+    links[:, :order.shape[1]] = np.where(np.take_along_axis(valid, order, 1), np.take_along_axis(near, order, 1), -1)
+    return links
 
 
 def search_layer(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray,
