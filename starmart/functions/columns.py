@@ -27,13 +27,13 @@ def parse_comma_decimal(c: ColumnOrName, precision: int = 18, scale: int = 2,
                         thousands: str | None = None) -> Column:
     """Read '1234,56' as a decimal; extra digits round half away from zero.
 
-    A dotted thousands separator ('1.234,56') makes the cast fail unless
+    A dot ('1.234,56', and '1.234' too) makes the cast fail unless
     ``thousands='.'`` says to strip it first.
     """
     text = _col(c)
     if thousands:
         text = F.replace(text, F.lit(thousands), F.lit(""))
-    return F.translate(text, ",", ".").cast(f"decimal({precision},{scale})")
+    return F.translate(text, ",.", ".?").cast(f"decimal({precision},{scale})")
 
 
 def month_start(c: ColumnOrName, fmt: str = "yyyy-MM") -> Column:

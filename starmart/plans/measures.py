@@ -196,13 +196,20 @@ def _ranked(star: Star, by: Sequence[str], filters: Mapping | None,
     """Lives and dense rank of every modality per cell of the other ``by`` columns.
 
     The rank ignores any modality filter, which applies to the output rows
-    only. Without modality in ``by`` the cell's lives rank first.
+    only. Without modality in ``by``, the cell's lives are ranked among those
+    of the single modalities: first, unless a filter leaves only some of them.
     """
     _check_by(ENROLLMENT, by)
     filters = _linked(ENROLLMENT, filters)
     if "modality" not in by:
         t = terms_table(star, ENROLLMENT, by, filters, {"lives": ("lives", Scope())})
-        return t.withColumn("rank", F.lit(1).cast("bigint"))
+        if "modality" not in filters:
+            return t.withColumn("rank", F.lit(1).cast("bigint"))
+        every = {c: v for c, v in filters.items() if c != "modality"}
+        single = terms_table(star, ENROLLMENT, [*by, "modality"], every, {"each": ("lives", Scope())})
+        above = F.when(F.col("each") > F.col("lives"), F.col("each"))
+        ranks = attach(single, t, by).groupBy(*by).agg((F.count_distinct(above) + 1).alias("rank"))
+        return attach(t, ranks, by)
     others = [c for c in by if c != "modality"]
     unfiltered = {c: v for c, v in filters.items() if c != "modality"}
     base = _base(star, ENROLLMENT, by, unfiltered, {"lives": ("lives", Scope())})

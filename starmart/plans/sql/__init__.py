@@ -5,7 +5,8 @@ over the raw tables, registered as views under their own names
 (``carrier_registry``, ``plan_catalog``, ``enrollment_counts``,
 ``ledger_balances``, ``csv_lines``, ``load_manifest``). The SQL is written
 from each job's definition, independently of the Spark code, and is only
-practical at test sizes.
+practical at test sizes. DuckDB has no function for title case; register one
+named ``title_case`` before running a statement.
 """
 
 from __future__ import annotations

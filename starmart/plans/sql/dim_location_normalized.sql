@@ -1,6 +1,5 @@
 normalized_pairs AS (
-    SELECT state, array_to_string(list_transform(string_split(lower(trim(city)), ' '),
-                                  lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS city
+    SELECT state, title_case(city) AS city
     FROM location_pairs
 )
 SELECT row_number() OVER (ORDER BY state, city NULLS LAST) AS location_sk, state, city,

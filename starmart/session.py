@@ -50,8 +50,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def scratch_root(spark: SparkSession) -> str:
     """A shared folder for job outputs when the caller names none.
 
-    The checkpoint folder is preferred because clusters point it at shared
-    storage; the SQL warehouse folder is the fallback.
+    The folder named by ``spark.checkpoint.dir`` itself, which later sessions
+    find again; the context's own folder below it is new in each session. The
+    SQL warehouse folder is the fallback.
     """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")

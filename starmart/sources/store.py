@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.config import WarehouseConfig
-from starmart.plans.warehouse import (RawTables, Staged, Star, account_base, accounts_from_base,
+from starmart.plans.warehouse import (RAW_TABLES, RawTables, Staged, Star, account_base, accounts_from_base,
                                       dim_calendar, dim_carrier, dim_location, dim_product,
                                       enrollment_grain, fact_enrollment, fact_ledger,
                                       keyed_products, ledger_leaves)
@@ -35,6 +35,7 @@ from starmart.session import scratch_root
 
 STAR_TABLES = ("dim_calendar", "dim_carrier", "dim_location", "dim_product", "dim_account",
                "fact_ledger", "fact_enrollment")
+DEFINITIONS = 2  # raise it when the definition of a star table changes, so that stars are rebuilt
 MARKER = "_published"
 WORK = "_work"
 PRODUCT_KEYS = f"{WORK}/product_keys"
@@ -111,20 +112,38 @@ def load_star(spark: SparkSession, root: str,
                 products_keyed=spark.read.parquet(f"{root}/{PRODUCT_KEYS}"))
 
 
+def input_state(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the path, size and modification time of every file behind the star; reads no contents."""
+    paths = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{state[0]}-{state[1]}"
+
+
 def star_folder(spark: SparkSession, source_dir: str,
                 config: WarehouseConfig = WarehouseConfig()) -> str:
-    """Shared folder for the star of one input folder and configuration."""
-    ident = f"{os.path.abspath(source_dir) if '://' not in source_dir else source_dir}|{config!r}"
+    """Shared folder for the star of one state of an input folder and one configuration."""
+    source = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
+    ident = f"{source}|{config!r}|{DEFINITIONS}|{input_state(spark, source_dir)}"
     digest = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{scratch_root(spark)}/starmart/star-{digest}"
 
 
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds a published star; a damaged one fails instead of passing for none."""
+    try:
+        latest_version(spark, root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def star_for(spark: SparkSession, source_dir: str,
              config: WarehouseConfig = WarehouseConfig()) -> Star:
-    """The published star of ``source_dir``, building and publishing it on first use."""
+    """The star of the files now in ``source_dir``, built and published on their first use."""
     root = star_folder(spark, source_dir, config)
-    try:
-        return load_star(spark, root, config)
-    except (AnalysisException, FileNotFoundError):
+    if not is_published(spark, root):
         publish_star(spark, RawTables.read(spark, source_dir), root, config)
-        return load_star(spark, root, config)
+    return load_star(spark, root, config)

@@ -18,17 +18,17 @@ from starmart.config import WarehouseConfig
 from starmart.plans.measures import evaluate
 from starmart.plans.warehouse import RawTables, Staged, build_star, ledger_leaves
 
-CONFIG = WarehouseConfig(focal_carrier="100001", group_keyword="UNIMED", group_label="Unimeds",
+CONFIG = WarehouseConfig(focal_carrier="100001", group_keyword="COOPVIDA", group_label="Coops",
                          focal_state="CE", top_k=2)
 
 CARRIERS = [
-    ("100001", "11111111000111", "UNIMED ALFA COOPERATIVA", "UNIMED ALFA", "Cooperativa Médica",
+    ("100001", "11111111000111", "COOPVIDA ALFA COOPERATIVA", "COOPVIDA ALFA", "Cooperativa Médica",
      "FORTALEZA", "CE"),
-    ("100002", "22222222000122", "Unimed Beta do Vale", None, "Cooperativa Médica",
+    ("100002", "22222222000122", "Coopvida Beta do Vale", None, "Cooperativa Médica",
      "JUAZEIRO DO NORTE", "CE"),
     ("100003", "33333333000133", "GAMA SAÚDE S.A.", "GAMA-VIDA", "Medicina de Grupo", "SÃO PAULO",
      "SP"),
-    ("100004", "44444444000144", "DELTA SEGUROS", "DELTA UNIMED", "Seguradora", None, "XX"),
+    ("100004", "44444444000144", "DELTA SEGUROS", "DELTA COOPVIDA", "Seguradora", None, "XX"),
     ("100005", "55555555000155", "ÉPSILON CAIXA", None, "Autogestão", "RECIFE", None),
     (None, "66666666000166", "SEM REGISTRO", None, "Seguradora", "NATAL", "RN"),
 ]
@@ -107,11 +107,11 @@ def test_staging_and_dimensions(spark, star):
 
     carriers = {r["carrier_id"]: r for r in star.carrier.collect()}
     assert len(carriers) == 5 and star.carrier.count() == 5
-    assert carriers["100002"]["trade_name"] == "Unimed Beta Do Vale"
+    assert carriers["100002"]["trade_name"] == "Coopvida Beta Do Vale"
     assert carriers["100003"]["trade_name"] == "Gama-vida"
     assert carriers["100005"]["trade_name"] == "Épsilon Caixa"
     assert carriers["100004"]["carrier_group"] == "Outros"
-    assert carriers["100001"]["carrier_group"] == "Unimeds"
+    assert carriers["100001"]["carrier_group"] == "Coops"
 
     locations = [(r["state"], r["city"], r["region"]) for r in star.location.collect()]
     assert len(locations) == 8
