@@ -246,11 +246,9 @@ def breakdown_any_dimensions(spark, source_dir):
 
 # ---------------------------------------------------------------- delivered files
 
-def _ingest(spark, source_dir) -> tuple[delivered.IngestRun, DataFrame, DataFrame]:
-    lines = _table(spark, source_dir, "csv_lines")
-    manifest = _table(spark, source_dir, "load_manifest")
-    run = delivered.ingest(spark, lines, manifest, _work_folder(spark, "ingest", source_dir))
-    return run, lines, manifest
+def _ingest(spark, source_dir) -> delivered.IngestRun:
+    return delivered.ingest(spark, _table(spark, source_dir, "csv_lines"), _table(spark, source_dir, "load_manifest"),
+                            _work_folder(spark, "ingest", source_dir))
 
 
 def detect_file_encodings(spark, source_dir):
@@ -259,25 +257,31 @@ def detect_file_encodings(spark, source_dir):
 
 
 def quarantine_malformed_lines(spark, source_dir):
-    """Data lines whose field count differs from their file's header."""
-    return delivered.quarantine_malformed_lines(_table(spark, source_dir, "csv_lines"),
-                                                _table(spark, source_dir, "load_manifest"))
+    """Data lines whose field count differs from their file's header, stored with their text."""
+    stored = delivered.quarantine_malformed_lines(
+        _table(spark, source_dir, "csv_lines"), _table(spark, source_dir, "load_manifest"),
+        _work_folder(spark, "quarantine", source_dir))
+    return stored.select("file_name", "line_number", "fields", "expected")
 
 
 def ingest_raw_sources(spark, source_dir):
     """Load every manifest entry into raw string tables; one report row per entry."""
-    return _ingest(spark, source_dir)[0].report
+    return _ingest(spark, source_dir).report
+
+
+def load_run_status(spark, source_dir):
+    """Load every manifest entry and return the stored record of the run, with its status."""
+    return _ingest(spark, source_dir).record
 
 
 def raw_row_counts(spark, source_dir):
     """Per source, files, data lines, malformed lines and stored rows of one load."""
-    run, lines, manifest = _ingest(spark, source_dir)
-    return delivered.raw_row_counts(spark, run, lines, manifest)
+    return delivered.raw_row_counts(spark, _ingest(spark, source_dir))
 
 
 def describe_raw_columns(spark, source_dir):
     """Columns of each stored raw table, in order."""
-    return delivered.describe_raw_columns(spark, _ingest(spark, source_dir)[0])
+    return delivered.describe_raw_columns(spark, _ingest(spark, source_dir))
 
 
 # ---------------------------------------------------------------- streaming

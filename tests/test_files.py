@@ -38,3 +38,16 @@ def test_read_delimited_mixed_encodings(spark):
 
     kept = read_delimited(spark, [a], drop_malformed=False)
     assert kept.count() == 4
+
+
+def test_count_one_column_and_all_columns_come_from_the_same_rows(spark, tmp_path):
+    path = _write(str(tmp_path), "a.csv", b"A;B\n1;x\nbad\n2;y\n1;2;3\nA;B\n")
+    df = read_delimited(spark, [path])
+    assert df.count() == df.select("A").count() == len(df.select("B").collect()) == 3
+    assert sorted(map(tuple, df.collect())) == [("1", "x"), ("2", "y"), ("A", "B")]
+
+
+def test_inferred_types_fit_all_values(spark, tmp_path):
+    path = _write(str(tmp_path), "a.csv", b"I;D;T;S;E\n1;1.5;2024-01-31;x;\n;2;2024-02-01;1;\n")
+    assert [t for _, t in read_delimited(spark, [path], infer_schema=True).dtypes] == [
+        "int", "double", "date", "string", "string"]
