@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import WarehouseConfig
+from starmart.load import load_warehouse
 from starmart.plans import quality, reports, staging
 from starmart.plans import warehouse as wh
 from starmart.plans.measures import MEASURE_NAMES, evaluate
@@ -75,6 +76,11 @@ def stage_ledger(spark, source_dir):
 
 # ---------------------------------------------------------------- dimensions and facts
 
+def dim_calendar(spark, source_dir):
+    """Calendar dimension of the published star."""
+    return star_for(spark, source_dir).calendar
+
+
 def dim_carrier(spark, source_dir):
     """Carrier dimension: keyed carriers with display name and carrier group."""
     return wh.dim_carrier(_staged(spark, source_dir).carriers, DEFAULT)
@@ -134,6 +140,11 @@ def build_warehouse(spark, source_dir):
     return publish_star(spark, _raw(spark, source_dir), root, DEFAULT)
 
 
+def reopen_published_star(spark, source_dir):
+    """Columns of the published star with their types, NULLs and different values; built first if inputs changed."""
+    return quality.column_profile(star_for(spark, source_dir).tables())
+
+
 # ---------------------------------------------------------------- data quality
 
 def ledger_join_losses(spark, source_dir):
@@ -150,6 +161,12 @@ def enrollment_join_losses(spark, source_dir):
                                           star.carrier, star.product, star.location)
 
 
+def enrollment_reconciliation_by_carrier(spark, source_dir):
+    """Each carrier's lives from source to fact, with those dropped and those counted again."""
+    return quality.enrollment_reconciliation_by_carrier(_staged(spark, source_dir).enrollment,
+                                                        star_for(spark, source_dir))
+
+
 def account_label_variants(spark, source_dir):
     """Income-statement account codes described in more than one way."""
     return quality.account_label_variants(_staged(spark, source_dir).ledger,
@@ -225,6 +242,12 @@ lives_change_by_carrier_month = _report(reports.lives_change_by_carrier_month)
 carrier_share_rank_by_state = _report(reports.carrier_share_rank_by_state)
 loss_ratio_trend_by_carrier = _report(reports.loss_ratio_trend_by_carrier)
 focal_share_change_by_state_month = _report(reports.focal_share_change_by_state_month)
+member_month_costs_by_carrier_quarter = _report(reports.member_month_costs_by_carrier_quarter)
+
+
+def municipality_map(spark, source_dir):
+    """Lives per municipality and month, however the city's name is spelled."""
+    return reports.municipality_map(_staged(spark, source_dir).enrollment)
 
 
 def measure_under_any_context(spark, source_dir):
@@ -274,6 +297,12 @@ def load_run_status(spark, source_dir):
     return _ingest(spark, source_dir).record
 
 
+def load_warehouse_from_files(spark, source_dir):
+    """Load the delivered files, set bad lines aside and publish the star of the rest; rows stored per table."""
+    return load_warehouse(spark, _table(spark, source_dir, "csv_lines"), _table(spark, source_dir, "load_manifest"),
+                          _work_folder(spark, "load", source_dir))[0]
+
+
 def raw_row_counts(spark, source_dir):
     """Per source, files, data lines, malformed lines and stored rows of one load."""
     return delivered.raw_row_counts(spark, _ingest(spark, source_dir))

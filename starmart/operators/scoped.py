@@ -107,34 +107,33 @@ def scoped_sum(base: DataFrame, value: str, name: str, by: Sequence[str],
 
 
 def scoped_sums(base: DataFrame, by: Sequence[str], filters: Mapping | None,
-                terms: Mapping[str, tuple[str, Scope]],
-                cells: DataFrame | None = None) -> DataFrame:
+                terms: Mapping[str, tuple[str, Scope]]) -> DataFrame:
     """Cells with one column per term: ``terms`` maps a name to (value column, scope).
 
     Terms that keep the same ``by`` columns and restrictions are computed in one
     aggregation with conditional sums, so the usual case costs one pass over
-    ``base`` per distinct scope shape rather than per term.
+    ``base`` per distinct scope shape rather than per term. Terms that keep the
+    whole context have exactly the report's cells as groups and start the table.
     """
-    out = cells if cells is not None else report_cells(base, by, filters)
-    groups: dict[tuple, list[tuple[str, str, Scope]]] = {}
+    groups: dict[tuple, dict[str, Column]] = {}
     for name, (value, scope) in terms.items():
         lifted = scope.lifted()
         kept_by = tuple(c for c in by if c not in lifted)
-        kept_filters = tuple(sorted((c, tuple(map(str, v))) for c, v in (filters or {}).items()
-                                    if c not in lifted))
-        groups.setdefault((kept_by, kept_filters), []).append((name, value, scope))
-    for (kept_by, _), members in groups.items():
-        lifted_any = members[0][2].lifted()
-        kept_filters = {c: v for c, v in (filters or {}).items() if c not in lifted_any}
-        rows = restrict(base, kept_filters)
-        aggs = []
-        for name, value, scope in members:
-            cond = F.lit(True)
-            for col, val in scope.fixed:
-                cond = cond & (F.col(col) == F.lit(val))
-            aggs.append(F.sum(F.when(cond, F.col(value))).alias(name))
-        out = attach(out, rows.groupBy(*kept_by).agg(*aggs), list(kept_by))
-    return out
+        kept_filters = tuple(c for c in (filters or {}) if c not in lifted)
+        cond = F.lit(True)
+        for col, val in scope.fixed:
+            cond = cond & (F.col(col) == F.lit(val))
+        groups.setdefault((kept_by, kept_filters), {})[name] = F.sum(F.when(cond, F.col(value)))
+
+    def summed(kept_by: tuple, kept_filters: tuple, sums: dict[str, Column]) -> DataFrame:
+        rows = restrict(base, {c: filters[c] for c in kept_filters})
+        return rows.groupBy(*kept_by).agg(*[total.alias(name) for name, total in sums.items()])
+
+    whole = (tuple(by), tuple(filters or {}))
+    out = summed(*whole, groups.pop(whole)) if whole in groups else report_cells(base, by, filters)
+    for (kept_by, kept_filters), sums in groups.items():
+        out = attach(out, summed(kept_by, kept_filters, sums), list(kept_by))
+    return out.select(*by, *terms)
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

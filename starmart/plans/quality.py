@@ -8,6 +8,8 @@ the rows it counts.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starmart.functions import title_case
 from starmart.operators.filters import keep_prefixes
 from starmart.operators.hierarchy import keep_leaves, proper_prefixes
 from starmart.operators.scoped import attach_one_row
-from starmart.plans.warehouse import carrier_locations
+from starmart.plans.warehouse import ENROLLMENT_GRAIN, Star, carrier_locations
 
 
 def _lookup(df: DataFrame, keys: DataFrame, pairs: list[tuple[str, str]], name: str) -> DataFrame:
@@ -58,20 +60,49 @@ def ledger_join_losses(ledger: DataFrame, calendar: DataFrame, carrier: DataFram
                  F.sum("closing").cast("decimal(28,2)").alias("closing")))
 
 
-def enrollment_join_losses(enrollment: DataFrame, calendar: DataFrame, carrier: DataFrame,
-                           product: DataFrame, location: DataFrame) -> DataFrame:
-    """Staged enrollment rows and lives by the first lookup that drops them from the fact."""
-    rows = enrollment.select("period", "carrier_id", "plan_code", "state", "city", "lives")
+def _enrollment_reasons(enrollment: DataFrame, calendar: DataFrame, carrier: DataFrame,
+                        product: DataFrame, location: DataFrame) -> DataFrame:
+    """Staged rows and lives per natural key, with the first lookup that drops them or 'kept'."""
+    rows = enrollment.groupBy(*ENROLLMENT_GRAIN).agg(F.count(F.lit(1)).alias("rows"), F.sum("lives").alias("lives"))
     rows = _lookup(rows, calendar, [("period", "day")], "in_calendar")
     rows = _lookup(rows, carrier, [("carrier_id", "carrier_id")], "known_carrier")
     rows = _lookup(rows, product, [("plan_code", "plan_code")], "known_plan")
     rows = _lookup(rows, location, [("state", "state"), ("city", "city")], "known_location")
-    reason = _first_failure([("in_calendar", "period_outside_calendar"),
-                             ("known_carrier", "unknown_carrier"),
-                             ("known_plan", "unknown_plan"),
-                             ("known_location", "unknown_location")])
-    return (rows.withColumn("reason", reason).groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("lives").cast("bigint").alias("lives")))
+    return rows.withColumn("reason", _first_failure([("in_calendar", "period_outside_calendar"),
+                                                     ("known_carrier", "unknown_carrier"),
+                                                     ("known_plan", "unknown_plan"),
+                                                     ("known_location", "unknown_location")]))
+
+
+def enrollment_join_losses(enrollment: DataFrame, calendar: DataFrame, carrier: DataFrame,
+                           product: DataFrame, location: DataFrame) -> DataFrame:
+    """Staged enrollment rows and lives by the first lookup that drops them from the fact."""
+    return (_enrollment_reasons(enrollment, calendar, carrier, product, location).groupBy("reason")
+            .agg(F.sum("rows").alias("rows"), F.sum("lives").cast("bigint").alias("lives")))
+
+
+def enrollment_reconciliation_by_carrier(enrollment: DataFrame, star: Star) -> DataFrame:
+    """Each carrier's lives from source to fact: dropped by a lookup, or counted again by a repeated key."""
+    none = F.lit(0).cast("bigint")
+    staged = (_enrollment_reasons(enrollment, star.calendar, star.carrier, star.product, star.location)
+              .groupBy("carrier_id")
+              .agg(F.sum("lives").alias("source_lives"),
+                   F.coalesce(F.sum(F.when(F.col("reason") != "kept", F.col("lives"))), none).alias("dropped_lives")))
+    stored = star.rollup("fact_enrollment", ["carrier_id"], ["lives"])
+    fact = F.coalesce("lives", none)
+    return staged.join(stored, "carrier_id", "left").select(
+        "carrier_id", "source_lives", "dropped_lives",
+        (fact - (F.col("source_lives") - F.col("dropped_lives"))).alias("repeated_lives"), fact.alias("fact_lives"))
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every column of the tables in stored order: its type, NULLs and exact number of different values."""
+    profiles = [df.agg(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(column).alias("column_name"),
+                 F.lit(kind).alias("data_type"), F.count_if(F.col(column).isNull()).alias("nulls"),
+                 F.count_distinct(column).alias("distinct_values"))
+        for i, (column, kind) in enumerate(df.dtypes, start=1)]).alias("columns")) for name, df in tables.items()]
+    return functools.reduce(DataFrame.unionByName, profiles).select(F.inline("columns"))
 
 
 def account_label_variants(ledger: DataFrame, account: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from starmart.config import (CLAIMS_GROUP, NORMAL_STATUS, OTHER_GROUP, PREMIUM_G
                              CRITICAL_STATUS)
 from starmart.functions import exact_ratio_at_least
 from starmart.operators.keys import assign_keys
-from starmart.operators.scoped import Scope, attach_one_row, restrict, safe_ratio, value_filter
+from starmart.operators.scoped import Scope, attach, attach_one_row, restrict, safe_ratio, value_filter
 from starmart.plans.measures import ENROLLMENT, LEDGER, _ranked, all_of, evaluate, terms_table
 from starmart.plans.warehouse import DIMENSION_ATTRIBUTES, Star, dimension_of
 
@@ -430,3 +430,36 @@ def focal_share_change_by_state_month(star: Star) -> DataFrame:
     return share.select(
         "state", F.col("day").alias("month"), "focal_lives", "lives", "share",
         previous.alias("previous_share"), (F.col("share") - previous).alias("change"))
+
+
+def member_month_costs_by_carrier_quarter(star: Star) -> DataFrame:
+    """Premium revenue and claims expense per member and month, to compare carriers of any size."""
+    keys = ["carrier_id", "year", "quarter"]
+    lives = (star.rollup("fact_enrollment", [*keys, "month"], ["lives"]).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("months"), F.sum("lives").alias("member_months")))
+
+    def change_in(group: str) -> Column:
+        return F.sum(F.when(F.col("account_group") == group, F.col("change"))).cast("decimal(29,2)")
+
+    costs = (star.rollup("fact_ledger", [*keys, "account_group"], ["change"]).groupBy(*keys)
+             .agg(change_in(PREMIUM_GROUP).alias("premium_revenue"), change_in(CLAIMS_GROUP).alias("claims_expense")))
+    return lives.join(costs, keys, "full").select(
+        *keys, F.coalesce("months", F.lit(0).cast("bigint")).alias("months"), "member_months", "premium_revenue",
+        "claims_expense", safe_ratio("premium_revenue", "member_months").alias("premium_per_member_month"),
+        safe_ratio("claims_expense", "member_months").alias("claims_per_member_month"))
+
+
+def municipality_map(enrollment: DataFrame) -> DataFrame:
+    """Lives per municipality code and month of staged enrollment, with the code's most frequent city and state name."""
+    rows = enrollment.groupBy("period", "city_code", "city", "state").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lives").alias("lives"))
+
+    def label(name: str) -> DataFrame:
+        counts = rows.where(F.col(name).isNotNull()).groupBy("city_code", name).agg(F.sum("n").alias("n"))
+        return counts.groupBy("city_code").agg(F.min_by(name, F.struct(-F.col("n"), F.col(name))).alias(name))
+
+    cells = rows.groupBy("period", "city_code").agg(F.sum("lives").alias("lives"))
+    cells = stacked_share(cells, "lives", ["period"])
+    for name in ("city", "state"):
+        cells = attach(cells, label(name), ["city_code"])
+    return cells.select("period", "city_code", "city", "state", "lives", "share")
