@@ -47,8 +47,7 @@ def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 
 
 def assign_keys(df: DataFrame, order_by: Sequence[str], name: str,
-                rows_per_bucket: int = 500_000, max_buckets: int = 1024,
-                sample_per_bucket: int = 40, seed: int = 7) -> DataFrame:
+                rows_per_bucket: int = 500_000, sample_per_bucket: int = 40, seed: int = 7) -> DataFrame:
     """Add ``name`` = 1..n following ``order_by`` ascending, NULLs last, as the first column.
 
     Rows equal on every ``order_by`` column get consecutive keys in an
@@ -59,7 +58,7 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], name: str,
     types = dict(df.dtypes)
     key = _sortable(df, cols)
     total = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
+    buckets = max(1, math.ceil(total / rows_per_bucket))
     bounds: list[Column] = []
     if buckets > 1:
         fraction = min(1.0, buckets * sample_per_bucket / total)
