@@ -32,8 +32,9 @@ def shards_by_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the runs of lines cut that an earlier place holds."""
-    return line_dedup.dedup_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_deleted", "text")
+    """Every document with the lines cut that an earlier place holds, alone or in runs."""
+    docs = line_dedup.dedup_lines(_table(spark, folder, "documents"), short_runs=True)
+    return docs.select("doc_id", "n_lines", "n_deleted", "text")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
