@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 ROUNDS = 3
 LEAST_ROUND = 2  # lower symbols are too common: their windows meet by their own hash
 WORDS_AT_ONCE = 400_000
-HASH_BYTES = 5  # of a window, beside the eight of its symbol
 GAP = np.uint64(0)  # stands between two documents
+ONE = np.uint64(1)  # lowest bit of a name: set for symbols of several words, not for a word or gap
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]  # names; the stretches of words they depend on: start, end
@@ -36,7 +36,12 @@ def _name(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = (a * ODD) ^ (b + MIX)
     x ^= x >> np.uint64(29)
     x *= MIX
-    return (x ^ (x >> np.uint64(32))) | np.uint64(1)
+    return (x ^ (x >> np.uint64(32))) | ONE
+
+
+def name_words(words: list[bytes]) -> np.ndarray:
+    """Names of single words: even, and never that of the gap."""
+    return np.maximum(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) & ~ONE, np.uint64(2))
 
 
 def name_runs(names: np.ndarray, start: np.ndarray, end: np.ndarray) -> Symbols:
@@ -66,7 +71,11 @@ def name_pairs(names: np.ndarray, start: np.ndarray, end: np.ndarray, turn: int)
 
 
 def choose_symbols(words: np.ndarray, window: int) -> np.ndarray:
-    """For the window at each word, the name of the symbol it is entrusted to; 0 where none is high enough."""
+    """For the window at each word, the name of the symbol it is entrusted to; 0 where none is high enough.
+
+    A word that no round has joined to another is no such symbol, however high
+    the round: a frequent one would gather the windows of the whole corpus.
+    """
     words = np.concatenate([[GAP], words, [GAP]])  # what precedes and follows must not count as known
     place = np.arange(len(words))
     level = name_runs(words, place, place + 1)
@@ -84,7 +93,7 @@ def choose_symbols(words: np.ndarray, window: int) -> np.ndarray:
             live, at = live[inside], at[inside]
             inside = end[at] <= left[live] + window
             live, at = live[inside], at[inside]
-            less = (names[at] != GAP) & ((best[live] == 0) | (names[at] < best[live]))
+            less = (names[at] & ONE == ONE) & ((best[live] == 0) | (names[at] < best[live]))
             best[live[less]] = names[at[less]]
             step += 1
         chosen[left] = best
@@ -148,9 +157,8 @@ def occurrences(ids: list[int], tokens: list[np.ndarray], window: int) -> Iterat
     names = np.where(names == 0, hashes, names)
     at = _runs(open_, doc[open_], names)
     if len(at):
-        data = hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
         yield _pieces(names[at], ids[doc[open_[at]]], start[open_[at]], np.diff(np.append(at, len(open_))),
-                      np.append(at, len(open_)) * HASH_BYTES, data)
+                      np.append(at, len(open_)) * 8, hashes.tobytes())
 
 
 def _find_occurrences(window: int):
@@ -162,8 +170,7 @@ def _find_occurrences(window: int):
                 text = batch.column("text")[int(k)].as_py()
                 words = text.encode().split()
                 if len(words) >= window:
-                    lot.append((int(ids[k]), np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-                                | np.uint64(1)))
+                    lot.append((int(ids[k]), name_words(words)))
                     size += len(words)
                 if size >= WORDS_AT_ONCE:
                     yield from occurrences(*map(list, zip(*lot)), window)
@@ -185,12 +192,9 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = [(ids[done], start[done], n[done])]
         key, ids, start, n = key[~done], ids[~done], start[~done], n[~done]
         if len(key):
-            raw = np.frombuffer(b"".join(hashes.drop_null().to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
-            wide = np.zeros((len(raw), 8), dtype=np.uint8)
-            wide[:, :HASH_BYTES] = raw
+            full = np.frombuffer(b"".join(hashes.drop_null().to_pylist()), np.uint64)  # equal ones have equal keys
             row = np.repeat(np.arange(len(key)), n)
             at = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            full = _name(wide.view(np.uint64).ravel(), key.view(np.uint64)[row])
             if last != key[0]:
                 known, owner = known[:0], owner[:0]
             every, who = np.concatenate([known, full]), np.concatenate([owner, ids[row]])
