@@ -4,44 +4,53 @@ Each source is cut into blocks of equal bytes. As in proportionate-fair (Pfair)
 scheduling, block j of a source with weight w may be placed from slot j / w on
 and must be placed before slot (j + 1) / w; placing the block with the earliest
 deadline first keeps every source within one block of its target at all times.
-Weights are shares of a frame of slots, so the schedule of one frame, worked
-out once from the weights alone, serves all frames.
+The schedule is worked out from the exact weights over all blocks of the corpus,
+so no rounding adds up; it has one entry for each block, not for each document.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+from heapq import heappop, heappush
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from starmart.llm.sharding import document_bytes
+from starmart.llm.storage import stored
 
-FRAME = 1_000  # slots after which the schedule repeats
 CELLS = 4_096  # pieces of a source that are summed side by side
 REST = "(other)"  # stands for null sources and those without a weight of their own
 
 
-def frame_quotas(weights: dict[str, float], frame: int = FRAME) -> dict[str, int]:
-    """Slots of a frame for each source, in proportion to its weight and at least one."""
-    frame, total = max(frame, 4 * len(weights)), sum(weights.values())
-    exact = {s: w / total * frame for s, w in weights.items() if w > 0}
-    quotas = {s: max(1, int(x)) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (quotas[s] - exact[s], s))
-    k = 0
-    while (left := frame - sum(quotas.values())) != 0:
-        s = by_need[k % len(by_need)] if left > 0 else max(quotas, key=lambda q: (quotas[q] - exact[q], quotas[q]))
-        quotas[s] += 1 if left > 0 else -1
-        k += 1
-    return quotas
-
+def block_schedule(weights: list[float], blocks: list[int]) -> np.ndarray:
+    """The source of each slot, earliest deadline first among the blocks released.
 
-def frame_schedule(quotas: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in a frame, earliest deadline first among the blocks released."""
-    frame, placed = sum(quotas.values()), {s: [] for s in quotas}
-    for slot in range(frame):
-        ready = [s for s, q in quotas.items() if len(placed[s]) < q and len(placed[s]) * frame // q <= slot]
-        placed[min(ready, key=lambda s: (-(-(len(placed[s]) + 1) * frame // quotas[s]), s))].append(slot)
-    return placed
+    When a source has no blocks left, the others start anew from there.
+    """
+    exact = [Fraction(w) for w in weights]
+    unit = max(w.denominator for w in exact)  # a power of two, as of all floats
+    shares, left = [int(w * unit) for w in exact], list(blocks)
+    order = np.empty(sum(blocks), dtype=np.int32)
+    slot = 0
+    while slot < len(order):
+        begin, live = slot, [s for s, n in enumerate(left) if n]
+        total, placed = sum(shares[s] for s in live), [0] * len(left)
+        waiting, ready = [(0, s) for s in live], []  # by release, by deadline
+        while True:
+            while waiting and waiting[0][0] <= slot - begin:
+                s = heappop(waiting)[1]
+                heappush(ready, (-(-(placed[s] + 1) * total // shares[s]), s))
+            s = heappop(ready)[1]
+            order[slot] = s
+            slot, placed[s], left[s] = slot + 1, placed[s] + 1, left[s] - 1
+            if not left[s]:
+                break
+            heappush(waiting, (placed[s] * total // shares[s], s))
+    return order
 
 
 def tempered_weights(docs: DataFrame, exponent: float) -> dict[str, float]:
@@ -63,11 +72,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
     """
     weights = {s: w for s, w in weights.items() if w > 0} or {REST: 1.0}
     weights.setdefault(REST, min(weights.values()))
-    quotas = frame_quotas(weights)
-    slots, frame = frame_schedule(quotas), sum(quotas.values())
-    names = sorted(quotas)
+    names = sorted(weights)
     number = F.create_map(*[x for k, s in enumerate(names) for x in (F.lit(s), F.lit(k))])
-    of = lambda values: F.element_at(F.array(*values), F.col("__source") + 1)
     rows = (docs.drop("mix_slot", "mix_offset")
             .withColumn("__source", F.coalesce(F.element_at(number, F.coalesce("source", F.lit(REST))),
                                                F.lit(names.index(REST))))
@@ -75,14 +81,25 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
             .withColumn("__cell", F.pmod("__order", F.lit(CELLS)).cast("int")))
     cell = ["__source", "__cell"]
     earlier = W.partitionBy("__source").orderBy("__cell").rowsBetween(W.unboundedPreceding, -1)
-    before = (rows.groupBy(*cell).agg(F.sum("__bytes").alias("__sum"))  # sources x 4,096 rows at most
-              .select(*cell, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before")))
+    cells = stored(rows.groupBy(*cell).agg(F.sum("__bytes").alias("__sum"))  # sources x 4,096 rows at most
+                   .select(*cell, "__sum", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before")), "mix-cells")
+    blocks = [0] * len(names)
+    for r in cells.groupBy("__source").agg(F.sum("__sum").alias("bytes")).collect():
+        blocks[r["__source"]] = -(-r["bytes"] // block_bytes)
+    order = block_schedule([weights[s] for s in names], blocks)
+    slot = np.argsort(order, kind="stable")  # by source, then block
+    source = order[slot]
+    first = np.cumsum([0, *blocks[:-1]])
+    slots = docs.sparkSession.createDataFrame(
+        pd.DataFrame({"__source": source, "__block": np.arange(len(slot)) - first[source], "__slot": slot}),
+        "__source int, __block long, __slot long")
+    block = lambda at: F.floor(at / block_bytes)
+    span = F.sequence(block(F.col("__before")), block(F.col("__before") + F.col("__sum") - 1))
+    before = (cells.select(*cell, "__before", F.explode(span).alias("__block")).join(slots, ["__source", "__block"])
+              .groupBy(*cell, "__before").agg(F.array_sort(F.collect_list("__slot")).alias("__slots")))
     inside = W.partitionBy(*cell).orderBy("__order").rowsBetween(W.unboundedPreceding, -1)
-    block = F.floor(F.col("__at") / block_bytes)
-    quota = of([F.lit(quotas[s]) for s in names])
-    slot = F.element_at(of([F.array(*map(F.lit, slots[s])) for s in names]), (block % quota + 1).cast("int"))
-    return (rows.join(before, cell)
-            .withColumn("__at", F.col("__before") + F.coalesce(F.sum("__bytes").over(inside), F.lit(0)))
-            .withColumn("mix_slot", F.floor(block / quota) * frame + slot)
+    return (rows.withColumn("__inside", F.coalesce(F.sum("__bytes").over(inside), F.lit(0))).join(before, cell)
+            .withColumn("__at", F.col("__before") + F.col("__inside"))
+            .withColumn("mix_slot", F.element_at("__slots", (block(F.col("__at")) - block(F.col("__before")) + 1).cast("int")))
             .withColumn("mix_offset", F.col("__at") % block_bytes)
             .select(*[c for c in docs.columns if c not in ("mix_slot", "mix_offset")], "mix_slot", "mix_offset"))
