@@ -24,7 +24,7 @@ from starmart.llm.storage import stored
 SHARDS = 6
 SHARD_ROWS = 100_000  # vectors of a shard at most, on average
 BEAM = 32
-AUDITED = 16  # queries of a batch compared with the whole shard
+AUDITED = 16  # queries of a batch compared with the whole shard; more while none of them has a partner
 RECALL = 0.99
 SLACK = 1e-4  # single-precision error of a cosine, before the check in double precision
 RECORDS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -47,27 +47,41 @@ def index_shard(rows: pd.DataFrame) -> pd.DataFrame:
                          "graph": [pickle.dumps(layers, protocol=5)]})
 
 
+def misses_partners(vectors: np.ndarray, queries: np.ndarray, count: np.ndarray, least: float, own: int) -> bool:
+    """Whether a search that found ``count`` partners for each query falls short on some that are audited.
+
+    ``own`` is 1 if the queries are among the vectors, so that each finds itself, else 0.
+    """
+    step = -(-len(queries) // AUDITED)
+    while len(queries):
+        truth = (queries[::step] @ vectors.T >= least + SLACK).sum(axis=1) - own
+        if truth.any() or step == 1:
+            return (count[::step] - own).sum() < RECALL * truth.sum()
+        step = -(-step // 4)
+    return False
+
+
 def partners(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray,
-             least: float) -> tuple[np.ndarray, np.ndarray]:
+             least: float, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Query and node of each pair at or above ``least``, and slightly below, for one batch of queries."""
     beam, found = BEAM, []
     entry = hnsw.descend(vectors, layers[:-1], queries)
-    audited = np.arange(0, len(queries), -(-len(queries) // AUDITED))
-    truth = (queries[audited] @ vectors.T >= least + SLACK).sum()
     count, todo = np.zeros(len(queries), dtype=np.int64), np.arange(len(queries))
+    beamed = np.ones(len(queries), dtype=bool)
     while len(todo):
         if 8 * beam > len(vectors):  # comparing all takes less than so wide a beam
             query, node = np.nonzero(queries[todo] @ vectors.T >= least - SLACK)
             found.append((todo[query], node))
-            break
-        ids, sims = hnsw.search_layer(vectors, layers[-1], queries[todo], entry[todo], beam)
-        hits = sims >= least - SLACK
-        count[todo] = (sims >= least + SLACK).sum(axis=1)
-        full = hits[:, -1]
-        query, place = np.nonzero(hits & ~full[:, None])
-        found.append((todo[query], ids[query, place]))
-        todo, beam = todo[full], 2 * beam
-        if not len(todo) and count[audited].sum() < RECALL * truth:
+            beamed[todo], todo = False, todo[:0]
+        else:
+            ids, sims = hnsw.search_layer(vectors, layers[-1], queries[todo], entry[todo], beam)
+            hits = sims >= least - SLACK
+            count[todo] = (sims >= least + SLACK).sum(axis=1)
+            full = hits[:, -1]
+            query, place = np.nonzero(hits & ~full[:, None])
+            found.append((todo[query], ids[query, place]))
+            todo, beam = todo[full], 2 * beam
+        if not len(todo) and misses_partners(vectors, queries[beamed], count[beamed], least, own):
             found, todo = [], np.arange(len(queries))
     query, node = (np.concatenate(x) for x in zip(*found))
     return query, node
@@ -85,7 +99,7 @@ def _search(least: float):
                 n, own_n = np.zeros(len(ids), dtype=np.int64), np.zeros(len(own_ids), dtype=np.int64)
                 links = [(ids[:0], ids[:0])]
                 for k in range(0, len(own), hnsw.BATCH):
-                    query, node = partners(single, layers, own_single[k:k + hnsw.BATCH], least)
+                    query, node = partners(single, layers, own_single[k:k + hnsw.BATCH], least, int(same))
                     query += k
                     if same:  # each pair is found from both sides, and counts from its first
                         query, node = query[query < node], node[query < node]
