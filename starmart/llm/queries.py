@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (decontamination, embedding_dedup, license_scan, line_dedup, mixing, sharding, simhash,
-                          substring_dedup, toxicity, url_filter)
+from starmart.llm import (decontamination, embedding_dedup, lexical_search, license_scan, line_dedup, mixing, sharding,
+                          simhash, substring_dedup, token_alignment, toxicity, url_filter)
+from starmart.llm.storage import stored
 
 SHARDS = 40
 SHINGLE_WORDS, MAX_BITS = 4, 4
 REPEATED_WORDS = 13
+BEST = 20  # documents found for each benchmark item
 TEMPER = 0.7  # target weights: bytes of each source to this power
 TOXIC_FROM = 0.7
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -84,3 +88,23 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Words of every document, those removed because an earlier one holds the passage, and a digest of the rest."""
     return substring_dedup.dedup_substrings(_table(spark, folder, "documents"), REPEATED_WORDS).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens by a byte-level and a piece vocabulary, with how they group and how usual their links are.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``
+    on every machine; the environment variable TOKENIZER_DIR names it by default.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json",
+                                           f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") != "", F.sha2(F.encode("groups", "UTF-8"), 256)).otherwise(F.col("groups"))
+    return token_alignment.score_links(stored(aligned.withColumn("groups", digest), "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), BEST)
