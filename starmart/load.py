@@ -69,7 +69,7 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, manifest: DataFrame, r
     """Load the files under ``root``, publish the star of their lines, and return stored row counts and the run.
 
     Lines with a wrong number of fields or a value that staging cannot read
-    are set aside in ``{root}/quarantine``. A missing file or source does not
+    are set aside in ``quarantine`` of the run's folder. A missing file or source does not
     stop the build; the run's record tells of it.
     """
     run = ingest(spark, lines, manifest, root, {source: _readable(readers) for source, readers in READERS.items()})

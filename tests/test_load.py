@@ -25,13 +25,13 @@ def test_load_publishes_what_can_be_read(spark, tmp_path):
                                   "file_name string, line_number bigint, line binary")
     manifest = spark.createDataFrame([(name.split("/")[0], name, ";", True) for name in [*FILES, "financeiro/a.csv"]],
                                      "source_name string, file_name string, delimiter string, has_header boolean")
-    for _ in range(2):  # a second load replaces the first
-        report, run = load_warehouse(spark, lines, manifest, str(tmp_path))
+    loads = [load_warehouse(spark, lines, manifest, str(tmp_path)) for _ in range(2)]
+    for report, run in loads:  # the first stays readable after the second
         assert {(r["layer"], r["table_name"]): r["rows"] for r in report.collect()} == {
             ("raw", "operadoras"): 1, ("raw", "produtos"): 2, ("raw", "beneficiarios"): 1, ("raw", "financeiro"): 0,
             ("dw", "dim_calendar"): 1826, ("dw", "dim_carrier"): 1, ("dw", "dim_location"): 1, ("dw", "dim_product"): 2,
             ("dw", "dim_account"): 0, ("dw", "fact_ledger"): 0, ("dw", "fact_enrollment"): 1}
-        aside = spark.read.parquet(f"{tmp_path}/quarantine")
+        aside = spark.read.parquet(f"{run.root}/quarantine")
         assert sorted((r["file_name"], r["line_number"]) for r in aside.collect()) == [
             ("beneficiarios/a.csv", 3), ("beneficiarios/a.csv", 4), ("beneficiarios/a.csv", 5), ("produtos/a.csv", 3)]
         with pytest.raises(RuntimeError, match="financeiro/a.csv"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -19,7 +20,8 @@ def lives(star) -> int:
 
 def test_star_is_found_again_and_follows_its_inputs(spark, data_root, tmp_path):
     source = str(tmp_path / "tables")
-    shutil.copytree(f"{data_root}/sf0.001", source)
+    shutil.copytree(f"{data_root}/sf0.001", source, copy_function=shutil.copyfile)
+    os.chmod(source, 0o755)  # the tables may be read-only
     first = star_folder(spark, source)
     assert first.startswith(spark.conf.get("spark.checkpoint.dir") + "/starmart/")
     before = lives(star_for(spark, source))
