@@ -1,10 +1,10 @@
 """Gap-free surrogate keys in a total order, numbered in parallel.
 
 A plain ``row_number() over (order by ...)`` runs in a single task. Here rows
-are split into ordered buckets whose boundaries come from a sample, each bucket
-is numbered on its own, and bucket offsets (one small row per bucket) are
-added. The boundaries are fixed literals, so recomputing any partition after
-an executor loss yields the same keys.
+are stored once, split into ordered buckets whose boundaries come from a
+sample, each bucket is numbered on its own, and bucket offsets (one small row
+per bucket) are added. The boundaries are fixed literals, so recomputing any
+partition after an executor loss yields the same keys.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import scratch_root
+from starmart.sources.versions import publish
+
 _BUCKET = "__key_bucket"
 _LOCAL = "__key_local"
 _OFFSET = "__key_offset"
@@ -57,6 +60,7 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], name: str,
     cols = list(order_by)
     types = dict(df.dtypes)
     key = _sortable(df, cols)
+    df = publish(df, f"{scratch_root(df.sparkSession)}/starmart/keyed-rows")  # counted, sampled and numbered, but made once
     total = df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
     bounds: list[Column] = []

@@ -19,6 +19,8 @@ import functools
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,28 +60,32 @@ def publish_star(spark: SparkSession, raw: RawTables, root: str,
     base = root.rstrip("/")
     root = f"{base}/{version}"
     st = Staged.from_raw(raw, config)
-    calendar = replace_table(dim_calendar(spark, config.calendar_start, config.calendar_end),
-                             f"{root}/dim_calendar")
-    carrier = replace_table(dim_carrier(st.carriers, config), f"{root}/dim_carrier")
-    # The two large inputs are each staged and scanned once: enrollment summed
-    # to its natural grain, and the income-statement part of the ledger. Every
-    # later step reads these stored copies.
-    grain = replace_table(enrollment_grain(st.enrollment), f"{root}/{WORK}/enrollment_grain")
-    income = replace_table(keep_prefixes(st.ledger, "account_code", INCOME_STATEMENT_PREFIXES),
-                           f"{root}/{WORK}/income_ledger")
-    location = replace_table(dim_location(grain, st.carriers, config.normalize_cities),
-                             f"{root}/dim_location")
-    products_keyed = replace_table(keyed_products(st.products), f"{root}/{PRODUCT_KEYS}")
-    product = replace_table(dim_product(products_keyed), f"{root}/dim_product")
-    pairs = replace_table(account_base(income, config.one_label_per_code),
-                          f"{root}/{WORK}/account_base")
-    account = replace_table(accounts_from_base(pairs, config.one_label_per_code),
-                            f"{root}/dim_account")
-    fl = replace_table(fact_ledger(ledger_leaves(income), calendar, carrier, account, location),
-                       f"{root}/fact_ledger")
-    fe = replace_table(fact_enrollment(grain, calendar, carrier, products_keyed, location,
-                                       config.product_key_with_carrier),
-                       f"{root}/fact_enrollment")
+
+    # Tables that don't need one another are written at the same time. The two
+    # large inputs are each staged and scanned once: enrollment summed to its
+    # natural grain, and the income-statement part of the ledger. Every later
+    # step reads these stored copies.
+    with ThreadPoolExecutor(max_workers=5) as writers:
+        def write(make: Callable[[], DataFrame], name: str) -> Future[DataFrame]:
+            return writers.submit(lambda: replace_table(make(), f"{root}/{name}"))
+
+        grain = write(lambda: enrollment_grain(st.enrollment), f"{WORK}/enrollment_grain")
+        income = write(lambda: keep_prefixes(st.ledger, "account_code", INCOME_STATEMENT_PREFIXES), f"{WORK}/income_ledger")
+        keyed = write(lambda: keyed_products(st.products), PRODUCT_KEYS)
+        carrier = write(lambda: dim_carrier(st.carriers, config), "dim_carrier")
+        calendar = write(lambda: dim_calendar(spark, config.calendar_start, config.calendar_end), "dim_calendar")
+        grain, income = grain.result(), income.result()
+        location = write(lambda: dim_location(grain, st.carriers, config.normalize_cities), "dim_location")
+        pairs = write(lambda: account_base(income, config.one_label_per_code), f"{WORK}/account_base").result()
+        account = write(lambda: accounts_from_base(pairs, config.one_label_per_code), "dim_account")
+        products_keyed = keyed.result()
+        product = write(lambda: dim_product(products_keyed), "dim_product")
+        calendar, carrier, location = calendar.result(), carrier.result(), location.result()
+        fe = write(lambda: fact_enrollment(grain, calendar, carrier, products_keyed, location,
+                                           config.product_key_with_carrier), "fact_enrollment")
+        account = account.result()
+        fl = write(lambda: fact_ledger(ledger_leaves(income), calendar, carrier, account, location), "fact_ledger")
+        product, fe, fl = product.result(), fe.result(), fl.result()
     tables = {"dim_calendar": calendar, "dim_carrier": carrier, "dim_location": location,
               "dim_product": product, "dim_account": account, "fact_ledger": fl,
               "fact_enrollment": fe}
