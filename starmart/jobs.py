@@ -11,22 +11,27 @@ write their tables under the shared folder named by ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.config import WarehouseConfig
 from starmart.load import load_warehouse
-from starmart.plans import quality, reports, staging
+from starmart.plans import history, quality, reports, staging
 from starmart.plans import warehouse as wh
 from starmart.plans.measures import MEASURE_NAMES, evaluate
 from starmart.session import checkpoint_dir, scratch_root
 from starmart.sources import delivered
+from starmart.sources.monthly import apply_delivery, publish_months
 from starmart.sources.store import publish_star, star_folder, star_for
+from starmart.sources.versions import new_version
 from starmart.streaming.enrollment import run_enrollment_lives
 
 DEFAULT = WarehouseConfig()
+DELIVERY_DAY = dt.date(2026, 6, 1)  # rows loaded from this day on are the new delivery
 
 
 def _raw(spark: SparkSession, source_dir: str) -> wh.RawTables:
@@ -134,12 +139,30 @@ def fact_enrollment_carrier_plan_key(spark, source_dir):
     return star_for(spark, source_dir, config).fact_enrollment
 
 
+def dim_carrier_history(spark, source_dir):
+    """Carrier dimension with history: one row per version of a carrier's entry and the days it was valid."""
+    return history.dim_carrier_history(_table(spark, source_dir, "carrier_changes"))
+
+
+def enrollment_as_registered(spark, source_dir):
+    """Lives per month and carrier with the carrier's entry as it was in that month."""
+    return history.enrollment_as_registered(star_for(spark, source_dir), _table(spark, source_dir, "carrier_changes"))
+
+
 def build_warehouse(spark, source_dir):
     """Rebuild and republish the whole star; one row per table with its stored row count."""
     root = star_folder(spark, source_dir, DEFAULT)
     return publish_star(spark, _raw(spark, source_dir), root, DEFAULT)
 
 
+def apply_enrollment_delivery(spark, source_dir, since=DELIVERY_DAY):
+    """Publish the enrollment fact as loaded before a day, apply what came since, and compare lives per month."""
+    raw, root = _raw(spark, source_dir), new_version(_work_folder(spark, "monthly", source_dir))
+    new = F.coalesce(F.col("dt_carga").cast("date") >= F.lit(since), F.lit(False))
+    publish_months(spark, dataclasses.replace(raw, enrollment=raw.enrollment.where(~new)), root)
+    return apply_delivery(spark, root, raw.enrollment.where(new), since.isoformat())
+
+
 def reopen_published_star(spark, source_dir):
     """Columns of the published star with their types, NULLs and different values; built first if inputs changed."""
     return quality.column_profile(star_for(spark, source_dir).tables())
