@@ -28,7 +28,11 @@ from starmart.sources import delivered
 from starmart.sources.monthly import apply_delivery, publish_months
 from starmart.sources.store import publish_star, star_folder, star_for
 from starmart.sources.versions import new_version
+from starmart.streaming.alerts import run_alerts
+from starmart.streaming.deliveries import run_delivered_lives
 from starmart.streaming.enrollment import run_enrollment_lives
+from starmart.streaming.presence import run_presence
+from starmart.streaming.tables import progress_folder, table_files
 
 DEFAULT = WarehouseConfig()
 DELIVERY_DAY = dt.date(2026, 6, 1)  # rows loaded from this day on are the new delivery
@@ -338,29 +342,32 @@ def describe_raw_columns(spark, source_dir):
 
 # ---------------------------------------------------------------- streaming
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def _stream_inputs(spark: SparkSession, source_dir: str, table: str, kind: str) -> tuple[str, str, str]:
+    """Folder and name pattern of a table's files, and where the stream over them keeps its progress."""
+    checkpoint_dir(spark)
+    folder, pattern = table_files(spark, source_dir, table)
+    return folder, pattern, progress_folder(spark, _work_folder(spark, kind, source_dir), folder, pattern)
 
 
 def stream_enrollment_lives(spark, source_dir):
-    """Run the enrollment stream over the folder's enrollment files and return its table.
+    """Lives per month and carrier, kept by a stream over the folder's enrollment files, new and replaced ones included."""
+    folder, pattern, root = _stream_inputs(spark, source_dir, "enrollment_counts", "stream")
+    return run_enrollment_lives(spark, folder, pattern, f"{root}/lives_by_period_carrier", f"{root}/checkpoint")
 
-    The enrollment table is either one Parquet file in the folder (files named
-    ``enrollment_counts*.parquet`` are streamed as they land) or a folder of
-    part files (every Parquet file inside it is streamed).
-    """
-    checkpoint_dir(spark)
-    root = _work_folder(spark, "stream", source_dir)
-    table = f"{source_dir.rstrip('/')}/enrollment_counts.parquet"
-    if _is_folder(spark, table):
-        folder, pattern = table, "*.parquet"
-    else:
-        folder, pattern = source_dir, "enrollment_counts*.parquet"
-    return run_enrollment_lives(spark, folder, pattern,
-                                f"{root}/lives_by_period_carrier", f"{root}/checkpoint")
+
+def stream_delivered_enrollment(spark, source_dir):
+    """Lives per month and carrier from JSON deliveries, the latest of each file, kept by a stream."""
+    return run_delivered_lives(spark, *_stream_inputs(spark, source_dir, "json_deliveries", "delivered"))
+
+
+def carrier_presence_by_municipality(spark, source_dir):
+    """Unbroken stretches of months in which each carrier had members in a municipality, kept by a stream."""
+    return run_presence(spark, *_stream_inputs(spark, source_dir, "enrollment_counts", "presence"))
+
+
+def critical_loss_ratio_alerts(spark, source_dir):
+    """Runs of quarters with a critical loss ratio per carrier, with the quarter that raised an alert, kept by a stream."""
+    return run_alerts(spark, *_stream_inputs(spark, source_dir, "ledger_balances", "alerts"), _staged(spark, source_dir).carriers)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])]

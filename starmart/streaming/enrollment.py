@@ -1,15 +1,9 @@
 """Monthly lives per carrier, kept current while enrollment files keep arriving.
 
-New enrollment files in a folder are read as a stream, staged like the batch
-load (active lives above zero), and summed per (period, carrier). The sums
-live in the stream's state, saved in the checkpoint folder, so a restarted
-query resumes from its last committed batch: no file is read twice and none
-is skipped. There is deliberately no watermark: a restatement arriving a year
-after its period still updates that period. The state holds one row per
-(period, carrier), which grows with months and carriers, not with rows.
-
-Each micro-batch replaces the result table with the updated totals (the
-table is small: one row per period and carrier).
+New enrollment files are staged like the batch load (active lives above zero)
+and summed per (period, carrier). A restatement arriving a year after its period
+still updates that period. The state holds one row per (period, carrier), which
+grows with months and carriers, not with rows.
 """
 
 from __future__ import annotations
@@ -19,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.staging import stage_enrollment
+from starmart.sources.versions import read_newest
+from starmart.streaming.tables import file_stream, finished, keep_table
 
 
 def lives_by_period_carrier(staged: DataFrame) -> DataFrame:
@@ -37,28 +33,12 @@ def start_enrollment_lives(spark: SparkSession, source_dir: str, file_glob: str,
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps running and picks up new files as they land.
     """
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    totals = lives_by_period_carrier(stage_enrollment(stream))
-
-    def replace_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(replace_table)
-              .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start()
+    stream = stage_enrollment(file_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    return keep_table(lives_by_period_carrier(stream), table_path, checkpoint_path, available_now=available_now)
 
 
 def run_enrollment_lives(spark: SparkSession, source_dir: str, file_glob: str,
                          table_path: str, checkpoint_path: str) -> DataFrame:
-    """Process every file present, wait for the stream to finish, and read the result table."""
-    query = start_enrollment_lives(spark, source_dir, file_glob, table_path, checkpoint_path)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"enrollment stream failed: {query.exception()}")
-    return spark.read.parquet(table_path)
+    """Process every file present, wait for the stream to finish, and read the newest result."""
+    finished(start_enrollment_lives(spark, source_dir, file_glob, table_path, checkpoint_path))
+    return read_newest(spark, table_path)

@@ -1,12 +1,16 @@
-"""The enrollment stream equals the batch totals and resumes without double counting."""
+"""Streams equal what a batch over all rows gives, and resume without double counting. The rows are made up."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from starmart import jobs
 from starmart.plans.staging import stage_enrollment
+from starmart.streaming.alerts import run_alerts
+from starmart.streaming.deliveries import run_delivered_lives
 from starmart.streaming.enrollment import lives_by_period_carrier, run_enrollment_lives
+from starmart.streaming.presence import run_presence
 
 from helpers import assert_same_rows
 
@@ -48,3 +52,77 @@ def test_stream_job_reads_a_folder_table(spark):
     got = jobs.stream_enrollment_lives(spark, source)
     both = lives_by_period_carrier(stage_enrollment(spark.createDataFrame(FIRST + SECOND, SCHEMA)))
     assert_same_rows(both.collect(), got.collect())
+
+
+def test_stream_job_follows_a_replaced_file(spark, tmp_path):
+    write = lambda rows: spark.createDataFrame(rows, SCHEMA).toPandas().to_parquet(tmp_path / "enrollment_counts.parquet")
+    lives = lambda: {(str(r["period"]), r["carrier_id"]): r["lives"] for r in jobs.stream_enrollment_lives(spark, str(tmp_path)).collect()}
+    write(FIRST)
+    before = lives()
+    assert before == lives() == {("2024-01-01", "1"): 10, ("2024-01-01", None): 2}
+    spark.createDataFrame(SECOND, SCHEMA).toPandas().to_parquet(tmp_path / "enrollment_counts_2.parquet")
+    assert lives() == {("2024-01-01", "1"): 17, ("2024-01-01", None): 2, ("2024-02-01", "2"): 3}
+    write(SECOND)
+    assert lives() == {("2024-01-01", "1"): 14, ("2024-02-01", "2"): 6}
+
+
+def test_presence_joins_stretches_when_a_late_month_arrives(spark, tmp_path):
+    row = lambda month, lives="5", city="1": (month, "c", "P", city, "A", "CE", lives, "2025-01-01")
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+
+    def found(rows):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        return sorted((r["city_code"] or 0, str(r["first_month"]), r["months"], r["months_away"], r["lives_last"], r["still_present"])
+                      for r in run_presence(spark, source, "*.parquet", work).collect())
+
+    assert found([row("2023-12"), row("2024-02"), row("2024-02", "6"), row("2024-05"), row("2024-01", "0"), row("2024-05", city=None)]) == [
+        (0, "2024-05-01", 1, None, 5, True), (1, "2023-12-01", 1, None, 5, False), (1, "2024-02-01", 1, 1, 11, False),
+        (1, "2024-05-01", 1, 2, 5, True)]
+    assert found([row("2024-01")])[1:] == [(1, "2023-12-01", 3, None, 11, False), (1, "2024-05-01", 1, 2, 5, True)]
+
+
+def test_only_the_latest_delivery_of_a_file_counts(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+
+    def record(lives, month='"2024-01"', carrier='"c"'):
+        return f'{{"id_cmpt_movel": {month}, "operadora": {{"registro": {carrier}}}, "beneficiarios": {{"ativos": {lives}}}}}'
+
+    def found(*rows):
+        rows = [(name, dt.datetime(2024, 2, day), number, text) for name, day, number, text in rows]
+        spark.createDataFrame(rows, "file_name string, delivered_at timestamp, record_number long, record string").coalesce(1).write.mode(
+            "append").parquet(source)
+        return sorted((str(r["period"]), r["carrier_id"], r["lives"], r["records"])
+                      for r in run_delivered_lives(spark, source, "*.parquet", work).collect())
+
+    first = [("a", 1, 1, record(5)), ("a", 1, 2, record(7)), ("b", 1, 1, record(100))]
+    assert found(*first, first[0]) == [("2024-01-01", "c", 112, 3)]
+    assert found(*first[:2]) == [("2024-01-01", "c", 112, 3)]  # a repeated transfer
+    bad = [record('"9"'), record("9.0"), record("1e1"), record(9, '"2024-13"'), record(9, "202401"), record(9, carrier="1"), record(9)[:-3],
+           "[1]", "null", '{"id_cmpt_movel": "2024-01", "operadora": null}']
+    assert found(("a", 3, 1, record(6)), *[("a", 3, 2 + k, text) for k, text in enumerate(bad)], ("a", 3, 90, record(0)),
+                 ("a", 3, 91, record(-4))) == [("2024-01-01", "c", 106, 2)]
+    assert found(("a", 2, 1, record(50)), ("b", 4, 1, record(0))) == [("2024-01-01", "c", 6, 1)]  # one late, one without members
+    aside = spark.read.parquet(f"{work}/quarantine").select("file_name", "record_number").collect()
+    assert sorted(tuple(r) for r in aside) == [("a", 2 + k) for k in range(len(bad))]
+
+
+def test_a_run_of_critical_quarters_raises_one_alert(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    carriers = spark.createDataFrame([("c", "1", "C", None, "M", "FORTALEZA", "CE")],
+                                     "carrier_id string, tax_id string, legal_name string, trade_name string, modality string, "
+                                     "hq_city string, hq_state string")
+
+    def found(*quarters):
+        rows = [(day, "c", code, "conta", "0", amount) for day, claims in quarters for code, amount in (("311", "100"), ("411", claims))]
+        spark.createDataFrame(rows, "data string, reg_ans string, cd_conta_contabil string, descricao string, vl_saldo_inicial string, "
+                                    "vl_saldo_final string").coalesce(1).write.mode("append").parquet(source)
+        runs = run_alerts(spark, source, "*.parquet", work, carriers).collect()
+        raised = spark.read.parquet(f"{work}/alerts").collect()
+        return (sorted((str(r["first_quarter"]), r["quarters"], str(r["alert_quarter"]), r["worst_loss_ratio"]) for r in runs),
+                sorted(str(r["alert_quarter"]) for r in raised))
+
+    assert found(("2024-10-01", "90"), ("2025-04-01", "95,5"), ("2025-07-01", "89,99")) == (
+        [("2024-10-01", 1, "None", 0.9), ("2025-04-01", 1, "None", 0.955)], [])
+    assert found(("2025-01-01", "91")) == ([("2024-10-01", 3, "2025-01-01", 0.955)], ["2025-01-01"])
+    assert found(("2024-07-01", "120"), ("2025-10-01", "99")) == (
+        [("2024-07-01", 4, "2024-10-01", 1.2), ("2025-10-01", 1, "None", 0.99)], ["2025-01-01"])
