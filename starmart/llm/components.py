@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
 
+HUBS = 64  # a node with more than this part of all links is a hub
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every linked node with the smallest node that it can reach.
@@ -19,8 +21,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each round hangs a node's larger neighbours, then its smaller ones, on the
     smallest of them (large-star and small-star contraction), so paths shrink
     by a constant factor and no round holds more links than the one before.
-    Minima are pre-aggregated before each shuffle, and every neighbour list
-    stays spread over rows, so one node may have any number of links.
+    Minima are pre-aggregated before each shuffle. A node with a large share of
+    all links is a hub; its links stay where they are and learn its minimum by
+    broadcast, so one node may have any number of links.
     """
     ends = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     stars = stored(ends.filter((F.col(a).isNotNull() & F.col(b).isNotNull())
@@ -32,16 +35,22 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             return stars.withColumnRenamed("root", "component")
         before = now
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        lowest = both.groupBy("node").agg(F.min("root").alias("lowest")).withColumn(
-            "lowest", F.least("lowest", "node"))
-        large = both.join(lowest, "node").filter("root > node").select(
-            F.col("root").alias("node"), F.col("lowest").alias("root"))
-        lowest = large.groupBy("node").agg(F.min("root").alias("lowest"))
-        small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
-        stars = stored(small.unionByName(lowest.withColumnRenamed("lowest", "root"))
+        large = stored(_with_lowest(both, now[0]).filter("root > node").select(
+            F.col("root").alias("node"), F.least("lowest", "node").alias("root")), "links")
+        small = _with_lowest(large, now[0]).select(F.col("root").alias("node"), F.col("lowest").alias("root"))
+        lowest = large.groupBy("node").agg(F.min("root").alias("root"))
+        stars = stored(small.unionByName(lowest)
                        .filter("node != root").distinct(), "links")
 
 
+def _with_lowest(links: DataFrame, total: int) -> DataFrame:
+    """Each link with the ``lowest`` root of its node; ``links`` holds at most twice the ``total``."""
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"), F.count(F.lit(1)).alias("n"))
+    hubs = F.broadcast(lowest.filter(F.col("n") > total / HUBS).select("node", "lowest"))  # 2 x HUBS rows at most
+    others = links.join(hubs, "node", "left_anti").join(lowest.select("node", "lowest"), "node")
+    return links.join(hubs, "node").unionByName(others)
+
+
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest links that connect what the links ``a[i]``-``b[i]`` connect: node and group minimum."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

@@ -165,6 +165,8 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     each pair of blocks is compared in a call of its own.
     """
     n, counts = bit_statistics(distinct)
+    if n < 2:
+        return distinct.sparkSession.createDataFrame([], "a long, b long")
     masks = bucket_masks(allocate_thresholds(n, counts, max_bits))
     families = F.array(*[F.struct(F.lit(k).alias("family"), F.lit(m).alias("mask")) for k, m in enumerate(masks)])
     rows = (distinct.withColumn("f", F.explode(families))
@@ -194,7 +196,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int, id_col: s
     component is the smallest id that links reach. Null texts and texts
     without words have fingerprint zero and link like any other. Rows with a
     null id are returned with a null component and link with nothing;
-    repeated rows are returned as often as they come.
+    repeated rows are returned as often as they come. An empty table gives none.
     """
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = stored(prints.filter("doc_id IS NOT NULL").groupBy("fingerprint")

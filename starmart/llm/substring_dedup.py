@@ -7,8 +7,9 @@ equal symbols in their interior wherever they stand, without a dictionary that
 tasks would have to share. Each symbol carries the stretch of words on which it
 depends. A window of words is entrusted to a symbol of the highest round whose
 stretch lies inside the window; equal windows then always choose equal symbols.
-Occurrences of a symbol meet in one shuffle, where hashes of the windows
-entrusted to it tell which of them an earlier document holds.
+The symbols travel first. Only where two documents share one are the windows
+entrusted to it compared, by hashes that have nothing to do with the symbol's
+name, to tell which of them an earlier document holds.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 ROUNDS = 3
@@ -28,6 +30,8 @@ WORDS_AT_ONCE = 400_000
 GAP = np.uint64(0)  # stands between two documents
 ONE = np.uint64(1)  # lowest bit of a name: set for symbols of several words, not for a word or gap
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+COMPARED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
+                      ("hashes", pa.binary())])
 
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]  # names; the stretches of words they depend on: start, end
 
@@ -101,21 +105,18 @@ def choose_symbols(words: np.ndarray, window: int) -> np.ndarray:
     return chosen[1:-1]
 
 
-def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
-    """A hash of the ``window`` words from each word on (shorter at the very end)."""
+def window_hashes(words: np.ndarray, window: int, factor: np.uint64 = ODD) -> np.ndarray:
+    """A hash of the ``window`` words from each word on (shorter at the very end); each odd ``factor`` gives another."""
     padded = np.concatenate([words, np.zeros(window - 1, dtype=np.uint64)])
     total = np.zeros(len(words), dtype=np.uint64)
     for k in range(window):
-        total = total * ODD + padded[k:k + len(words)]
+        total = (total ^ (total >> np.uint64(31))) * factor + padded[k:k + len(words)]
     return _name(total, total >> np.uint64(7))
 
 
-def _pieces(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray,
-            offsets: np.ndarray, data: bytes) -> pa.RecordBatch:
-    hashes = pa.Array.from_buffers(pa.binary(), len(keys), [
-        None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(data)])
+def _places(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, done: bool) -> pa.RecordBatch:
     return pa.record_batch({"key": keys.view(np.int64), "doc_id": ids, "start": starts.astype(np.int32),
-                            "n": counts.astype(np.int32), "hashes": hashes})
+                            "n": counts.astype(np.int32), "done": np.full(len(keys), done)})
 
 
 def _runs(*parts: np.ndarray) -> np.ndarray:
@@ -129,7 +130,7 @@ def _runs(*parts: np.ndarray) -> np.ndarray:
 
 
 def occurrences(ids: list[int], tokens: list[np.ndarray], window: int) -> Iterator[pa.RecordBatch]:
-    """Windows of a few documents, by ascending id: settled ones (no hashes), and others by symbol.
+    """Stretches of windows of a few documents, by ascending id: settled ones (``done``), and others by symbol.
 
     A window that an earlier document of these few holds is settled here, so a
     passage found everywhere sends one row of each such lot to the shuffle.
@@ -149,16 +150,15 @@ def occurrences(ids: list[int], tokens: list[np.ndarray], window: int) -> Iterat
     done = place[settled]
     at = _runs(done, doc[done])
     if len(at):
-        yield _pieces(_name(done[at].astype(np.uint64), ids[doc[done[at]]].astype(np.uint64)), ids[doc[done[at]]],
-                      start[done[at]], np.diff(np.append(at, len(done))), np.zeros(len(at) + 1), b"")
+        yield _places(_name(done[at].astype(np.uint64), ids[doc[done[at]]].astype(np.uint64)), ids[doc[done[at]]],
+                      start[done[at]], np.diff(np.append(at, len(done))), True)
     names = choose_symbols(words, window)
     names = names[place][~settled]
     open_, hashes = place[~settled], hashes[~settled]
     names = np.where(names == 0, hashes, names)
     at = _runs(open_, doc[open_], names)
     if len(at):
-        yield _pieces(names[at], ids[doc[open_[at]]], start[open_[at]], np.diff(np.append(at, len(open_))),
-                      np.append(at, len(open_)) * 8, hashes.tobytes())
+        yield _places(names[at], ids[doc[open_[at]]], start[open_[at]], np.diff(np.append(at, len(open_))), False)
 
 
 def _find_occurrences(window: int):
@@ -181,6 +181,23 @@ def _find_occurrences(window: int):
     return find
 
 
+def _hash_windows(window: int):
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hashes of the windows in each stretch that a document has to compare; none for those settled."""
+        for batch in batches:
+            rows = []
+            for doc_id, text, hits in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("hits")):
+                hits = hits.values
+                hashes = window_hashes(name_words(text.as_py().encode().split()), window, MIX)
+                key, start, n, done = (hits.field(name).to_numpy(zero_copy_only=False) for name in ("key", "start", "n", "done"))
+                rows += [(k, doc_id, s, m, b"" if d else hashes[s:s + m].tobytes())
+                         for k, s, m, d in zip(key.tolist(), start.tolist(), n.tolist(), done.tolist())]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, COMPARED)], schema=COMPARED)
+
+    return hash_windows
+
+
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of windows that an earlier document holds, from rows sorted by symbol and document."""
     last, known, owner = None, np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
@@ -210,11 +227,21 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": ids, "start": start.astype(np.int32), "n": n.astype(np.int32)})
 
 
+def compared_windows(docs: DataFrame, window: int) -> DataFrame:
+    """Stretches of windows under a symbol that two documents share, with their hashes, and stretches already settled."""
+    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    places = texts.mapInArrow(_find_occurrences(window), "key long, doc_id long, start int, n int, done boolean")
+    of_key = W.partitionBy("key")
+    shared = (places.select("*", F.min("doc_id").over(of_key).alias("first"), F.max("doc_id").over(of_key).alias("last"))
+              .filter("done OR first < last").groupBy(F.col("doc_id").alias("hit_id"))
+              .agg(F.collect_list(F.struct("key", "start", "n", "done")).alias("hits")))
+    return (texts.join(shared, F.col("doc_id") == F.col("hit_id")).select("doc_id", "text", "hits")
+            .mapInArrow(_hash_windows(window), "key long, doc_id long, start int, n int, hashes binary"))
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id``, ``start``, ``n``: stretches of windows whose words an earlier document (smaller id) holds."""
-    found = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(
-        _find_occurrences(window), "key long, doc_id long, start int, n int, hashes binary")
-    return (found.repartition("key").sortWithinPartitions("key", "doc_id")
+    return (compared_windows(docs, window).repartition("key").sortWithinPartitions("key", "doc_id")
             .mapInArrow(_settle, "doc_id long, start int, n int"))
 
 

@@ -117,14 +117,19 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None
     share: float
 
-    def score(self, docs: DataFrame, keep: list[str]) -> DataFrame:
-        """Columns ``keep`` of ``docs`` and ``score``, from 0 to 1, judged on the whole text alone."""
+    def score(self, docs: DataFrame, keep: list[str], name: str = "score") -> DataFrame:
+        """Columns ``keep`` of ``docs`` and their score as ``name``, from 0 to 1, judged on the whole text alone.
+
+        A kept column of that name is replaced; others may have any name. An empty table stays empty.
+        """
+        keep = [c for c in keep if c != name]
         if self.trees is None:
-            return docs.select(*keep, F.lit(self.share).alias("score"))
-        scored = _raw_scores(self.trees, with_features(docs, self.lexicon, keep), keep)
+            return docs.select(*keep, F.lit(self.share).alias(name))
+        rows = docs.select(F.struct(*keep).alias("kept"), "text")
+        scored = _raw_scores(self.trees, with_features(rows, self.lexicon, ["kept"]), ["kept"])
         # A hundredth of the tree score keeps texts in order where the calibration is flat.
         return self.calibration.transform(scored).select(
-            *keep, (0.99 * F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)) + 0.01 * F.col("raw")).alias("score"))
+            "kept.*", (0.99 * F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)) + 0.01 * F.col("raw")).alias(name))
 
 
 def _raw_scores(trees: GBTClassificationModel, values: DataFrame, keep: list[str]) -> DataFrame:

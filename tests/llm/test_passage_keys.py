@@ -9,7 +9,7 @@ import numpy as np
 from starmart.llm import substring_dedup
 
 
-def test_no_frequent_word_gathers_windows_and_hashes_are_whole():
+def test_no_frequent_word_gathers_windows():
     rng = random.Random(2)
     words = [w for _ in range(9_000) for w in (b"the", *(b"w%d" % rng.randrange(10**9) for _ in range(rng.randrange(1, 7))))]
     names = substring_dedup.name_words(words)
@@ -18,4 +18,14 @@ def test_no_frequent_word_gathers_windows_and_hashes_are_whole():
     windows = np.concatenate([r.column("n").to_numpy() for r in rows])
     assert not set(keys.tolist()) & set(names.tolist())
     assert np.bincount(np.unique(keys, return_inverse=True)[1], weights=windows).max() < 100
-    assert sum(len(h) for r in rows for h in r.column("hashes").to_pylist()) == 8 * windows.sum()
+
+
+def test_windows_travel_only_under_symbols_that_documents_share(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = prose(60)
+    rows = [(k, prose(300)) for k in range(200)] + [(300, prose(50) + " " + passage), (301, passage + " " + prose(2_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    compared = substring_dedup.compared_windows(docs, 13).collect()
+    assert {r["doc_id"] for r in compared} == {300, 301}
+    assert 48 <= sum(r["n"] for r in compared if r["doc_id"] == 301) < 80
