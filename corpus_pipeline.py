@@ -13,12 +13,14 @@ from starmart.llm import decontamination, mixing, sharding, simhash, toxicity
 from starmart.llm.queries import MAX_BITS, SHARDS, SHINGLE_WORDS, TOXIC_FROM
 from starmart.llm.storage import stored
 
+TOXICITY = "__toxicity"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the toxicity threshold, by a model fitted on the labelled ones among them."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels)
-    return model.score(docs, docs.columns).filter(F.col("score") < TOXIC_FROM).drop("score")
+    return model.score(docs, docs.columns, TOXICITY).filter(F.col(TOXICITY) < TOXIC_FROM).drop(TOXICITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
