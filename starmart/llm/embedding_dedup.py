@@ -27,7 +27,6 @@ BEAM = 32
 AUDITED = 16  # queries of a batch compared with the whole shard; more while none of them has a partner
 RECALL = 0.99
 SLACK = 1e-4  # single-precision error of a cosine, before the check in double precision
-RECORDS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -69,7 +68,7 @@ def partners(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray,
     count, todo = np.zeros(len(queries), dtype=np.int64), np.arange(len(queries))
     beamed = np.ones(len(queries), dtype=bool)
     while len(todo):
-        if 8 * beam > len(vectors):  # comparing all takes less than so wide a beam
+        if beam > BEAM and 8 * beam > len(vectors):  # partners fill much of the shard: comparing all takes less than so wide a beam
             query, node = np.nonzero(queries[todo] @ vectors.T >= least - SLACK)
             found.append((todo[query], node))
             beamed[todo], todo = False, todo[:0]
@@ -120,19 +119,15 @@ def _search(least: float):
 
 def _linked(index: DataFrame, shards: int, least: float) -> DataFrame:
     """The table of what ``_search`` finds in all pairs of shards."""
-    spark = index.sparkSession
     # Of two shards the one searched is the lower if their numbers differ by an even number, so all are searched as often.
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")),
                       lambda s: (s == F.col("shard")) | ((s < F.col("shard")) == (F.abs(s - F.col("shard")) % 2 == 0)))
     blocks = index.select(F.explode(others).alias("shard"), F.col("shard").alias("number"), F.col("members").alias("block"))
-    pairs = (index.join(blocks.hint("merge"), "shard")  # a task for each shard
-             .select((F.col("shard") == F.col("number")).alias("same"), "members", "graph", "block"))
-    before = spark.conf.get(RECORDS_PER_BATCH)
-    spark.conf.set(RECORDS_PER_BATCH, "1")  # a task holds one pair of shards at a time
-    try:
-        return stored(pairs.mapInPandas(_search(least), "a long, b long, n long"), "vector-links")
-    finally:
-        spark.conf.set(RECORDS_PER_BATCH, before)
+    pairs = (index.join(blocks, "shard")
+             .select((F.col("shard") * shards + F.col("number")).alias("pair"), (F.col("shard") == F.col("number")).alias("same"),
+                     "members", "graph", "block")
+             .repartitionByRange(shards * (shards + 1) // 2, "pair"))  # each pair of shards is a task of its own
+    return stored(pairs.select("same", "members", "graph", "block").mapInPandas(_search(least), "a long, b long, n long"), "vector-links")
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
@@ -142,7 +137,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     smallest id that links reach, and its vector is the one kept. A vector that
     is null, zero, or holds a null or non-finite component links with nothing,
     and so does one without an id. All vectors must be of one length. Equal
-    vectors are searched once.
+    vectors are searched once. An empty table gives no rows.
     """
     good = (F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                                                      & (F.abs(x) != float("inf")))

@@ -11,7 +11,8 @@ import numpy as np
 LINKS = 24  # neighbours of a node
 BEAM = 48  # nodes kept in a search while building
 THIN = 16  # each layer has one in THIN nodes of the layer below
-TOP = 1_024  # a layer of at most so many nodes is linked by comparing all
+TOP = 1_024  # nodes of the highest layer at most
+KNOWN = 16_384  # so many nodes of a layer are linked by comparing all, which matrix products do faster than searches
 BATCH = 512
 
 
@@ -74,6 +75,19 @@ def descend(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray)
     return entry
 
 
+def nearest(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The BEAM nearest nodes of each node among all, and their similarities, best first."""
+    ids, sims = [], []
+    for k in range(0, len(vectors), BATCH):
+        among = vectors[k:k + BATCH] @ vectors.T
+        near = np.argpartition(-among, min(BEAM, len(vectors)) - 1, axis=1)[:, :BEAM]
+        found = np.take_along_axis(among, near, 1)
+        order = np.argsort(-found, axis=1, kind="stable")
+        ids.append(np.take_along_axis(near, order, 1))
+        sims.append(np.take_along_axis(found, order, 1))
+    return np.concatenate(ids), np.concatenate(sims)
+
+
 def build(vectors: np.ndarray) -> list[np.ndarray]:
     """Layers from the top down for vectors in random order."""
     sizes = [len(vectors)]
@@ -82,20 +96,24 @@ def build(vectors: np.ndarray) -> list[np.ndarray]:
     layers: list[np.ndarray] = []
     for size in reversed(sizes):
         links = np.full((size, LINKS), -1, dtype=np.int32)
-        done = 0
+        done = min(size, KNOWN)
+        near, sims = nearest(vectors[:done])
+        for k in range(0, done, BATCH):
+            own = np.arange(k, min(k + BATCH, done))
+            links[own] = select_links(vectors, own, near[own], sims[own])
+        _link_back(vectors, links, np.arange(done))
         while done < size:
-            batch = np.arange(done, min(size, TOP if done == 0 else done + min(BATCH, done)))
+            batch = np.arange(done, min(size, done + BATCH))
             among = vectors[batch] @ vectors[batch].T
             near = np.argsort(-among, axis=1, kind="stable")[:, :BEAM]
             sims = np.take_along_axis(among, near, 1)
             near = near + done
-            if done:
-                entry = descend(vectors, layers, vectors[batch])
-                entry = np.where(entry < done, entry, 0)
-                old, old_sims = search_layer(vectors, links[:done], vectors[batch], entry, BEAM)
-                near, sims = np.concatenate([near, old], axis=1), np.concatenate([sims, old_sims], axis=1)
-                best = np.argsort(-sims, axis=1, kind="stable")[:, :BEAM]
-                near, sims = np.take_along_axis(near, best, 1), np.take_along_axis(sims, best, 1)
+            entry = descend(vectors, layers, vectors[batch])
+            entry = np.where(entry < done, entry, 0)
+            old, old_sims = search_layer(vectors, links[:done], vectors[batch], entry, BEAM)
+            near, sims = np.concatenate([near, old], axis=1), np.concatenate([sims, old_sims], axis=1)
+            best = np.argsort(-sims, axis=1, kind="stable")[:, :BEAM]
+            near, sims = np.take_along_axis(near, best, 1), np.take_along_axis(sims, best, 1)
             links[batch] = select_links(vectors, batch, near, sims)
             _link_back(vectors, links, batch)
             done = int(batch[-1]) + 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import embedding_dedup, hnsw
 
@@ -21,3 +22,22 @@ def test_partners_are_found_beside_a_large_group_and_when_few(crowd):
     queries = np.concatenate([vectors[:crowd], alone, vectors[405:425]])
     query, node = embedding_dedup.partners(vectors, layers, queries, 0.95)
     assert set(zip(query, node)) == set(zip(*np.nonzero(queries @ vectors.T >= 0.95)))
+
+
+def test_graphs_find_the_links_of_thousands_of_vectors(spark):
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(4_000, 24))
+    vectors = np.concatenate([base, base[:900] + rng.normal(size=(900, 24)) * rng.uniform(0, 0.4, size=(900, 1))])
+    unit = embedding_dedup.unit_vectors(vectors)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert expected.sum() > 1_000
+    found = np.zeros(len(vectors), dtype=int)
+    layers = hnsw.build(unit[:2_400].astype(np.float32))
+    assert len(layers) > 1
+    entry = hnsw.descend(unit[:2_400].astype(np.float32), layers[:-1], unit.astype(np.float32))
+    _, sims = hnsw.search_layer(unit[:2_400].astype(np.float32), layers[-1], unit.astype(np.float32), entry, embedding_dedup.BEAM)
+    assert (sims >= 0.95).sum() >= 0.95 * (unit @ unit[:2_400].T >= 0.95).sum()  # without any comparison of all
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for r in embedding_dedup.near_vectors(table).filter(F.col("n_links") > 0).collect():
+        found[r["vec_id"]] = r["n_links"]
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
