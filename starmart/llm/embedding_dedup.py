@@ -63,7 +63,8 @@ def misses_partners(vectors: np.ndarray, queries: np.ndarray, count: np.ndarray,
 def partners(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray,
              least: float, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Query and node of each pair at or above ``least``, and slightly below, for one batch of queries."""
-    beam, found = BEAM, []
+    base = beam = BEAM
+    found = []
     entry = hnsw.descend(vectors, layers[:-1], queries)
     count, todo = np.zeros(len(queries), dtype=np.int64), np.arange(len(queries))
     beamed = np.ones(len(queries), dtype=bool)
@@ -81,7 +82,8 @@ def partners(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray,
             found.append((todo[query], ids[query, place]))
             todo, beam = todo[full], 2 * beam
         if not len(todo) and misses_partners(vectors, queries[beamed], count[beamed], least, own):
-            found, todo = [], np.arange(len(queries))
+            found, todo, base = [], np.arange(len(queries)), 2 * base
+            beam = base
     query, node = (np.concatenate(x) for x in zip(*found))
     return query, node
 

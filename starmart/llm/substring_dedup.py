@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from starmart.llm.storage import stored
+
 ROUNDS = 3
 LEAST_ROUND = 2  # lower symbols are too common: their windows meet by their own hash
 WORDS_AT_ONCE = 400_000
@@ -115,6 +117,7 @@ def window_hashes(words: np.ndarray, window: int, factor: np.uint64 = ODD) -> np
 
 
 def _places(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, done: bool) -> pa.RecordBatch:
+    keys = keys >> np.uint64(24)  # symbols that share a short key meet for nothing, but move in less space
     return pa.record_batch({"key": keys.view(np.int64), "doc_id": ids, "start": starts.astype(np.int32),
                             "n": counts.astype(np.int32), "done": np.full(len(keys), done)})
 
@@ -255,8 +258,9 @@ def dedup_substrings(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     words, and rows that repeat an id must repeat its text too.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    cuts = (repeated_windows(docs, window).groupBy(F.col("doc_id").alias("cut_id"))
-            .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths")))
+    # Stored, so that its size is known: the texts needn't move to join a table that fits every executor.
+    cuts = stored(repeated_windows(docs, window).groupBy(F.col("doc_id").alias("cut_id"))
+                  .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths")), "repeated-passages")
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def keep(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
