@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from starmart.config import WarehouseConfig
 from starmart.load import load_warehouse
-from starmart.plans import history, quality, reports, staging
+from starmart.plans import comparison, cube, history, quality, reports, staging
 from starmart.plans import warehouse as wh
 from starmart.plans.measures import MEASURE_NAMES, evaluate
 from starmart.session import checkpoint_dir, scratch_root
 from starmart.sources import delivered
 from starmart.sources.monthly import apply_delivery, publish_months
-from starmart.sources.store import publish_star, star_folder, star_for
-from starmart.sources.versions import new_version
+from starmart.sources.store import is_published, load_star, publish_star, star_folder, star_for
+from starmart.sources.versions import new_version, publish
 from starmart.streaming.alerts import run_alerts
 from starmart.streaming.deliveries import run_delivered_lives
 from starmart.streaming.enrollment import run_enrollment_lives
@@ -36,6 +36,7 @@ from starmart.streaming.tables import progress_folder, table_files
 
 DEFAULT = WarehouseConfig()
 DELIVERY_DAY = dt.date(2026, 6, 1)  # rows loaded from this day on are the new delivery
+LAST_QUARTER = dt.date(2026, 4, 1)  # the quarter whose balances came last
 
 
 def _raw(spark: SparkSession, source_dir: str) -> wh.RawTables:
@@ -271,6 +272,25 @@ loss_ratio_trend_by_carrier = _report(reports.loss_ratio_trend_by_carrier)
 focal_share_change_by_state_month = _report(reports.focal_share_change_by_state_month)
 member_month_costs_by_carrier_quarter = _report(reports.member_month_costs_by_carrier_quarter)
 
+trailing_year_results_by_carrier = _report(reports.trailing_year_results_by_carrier)
+
+
+def market_cube(spark, source_dir):
+    """Publish lives, carriers and plans for every combination of the market page's dimensions, and the cells behind them."""
+    root = _work_folder(spark, "cube", source_dir)
+    return publish(cube.market_cube(publish(cube.market_cells(star_for(spark, source_dir)), f"{root}/cells")), f"{root}/cube")
+
+
+def compare_published_stars(spark, source_dir, delivered_since=DELIVERY_DAY, quarters_since=LAST_QUARTER):
+    """Compare the star with the one published before the latest deliveries, and store each row that differs."""
+    raw, root = _raw(spark, source_dir), f"{star_folder(spark, source_dir, DEFAULT)}-before-{delivered_since}-{quarters_since}"
+    earlier = lambda column, day: F.coalesce(F.col(column).cast("date") < F.lit(day), F.lit(True))
+    if not is_published(spark, root):
+        publish_star(spark, dataclasses.replace(raw, enrollment=raw.enrollment.where(earlier("dt_carga", delivered_since)),
+                                                ledger=raw.ledger.where(earlier("data", quarters_since))), root, DEFAULT)
+    found = comparison.star_differences(load_star(spark, root), star_for(spark, source_dir))
+    return comparison.difference_summary(publish(found, f"{_work_folder(spark, 'comparison', source_dir)}/differences"))
+
 
 def municipality_map(spark, source_dir):
     """Lives per municipality and month, however the city's name is spelled."""

@@ -449,6 +449,24 @@ def member_month_costs_by_carrier_quarter(star: Star) -> DataFrame:
         safe_ratio("claims_expense", "member_months").alias("claims_per_member_month"))
 
 
+def trailing_year_results_by_carrier(star: Star) -> DataFrame:
+    """Year-to-date and trailing-year results per carrier and quarter; missing quarters don't stretch the year."""
+    keys = ["carrier_id", "year", "quarter"]
+
+    def closing_in(group: str) -> Column:
+        return F.sum(F.when(F.col("account_group") == group, F.col("closing")))
+
+    closings = (star.rollup("fact_ledger", [*keys, "account_group"], ["closing"]).groupBy(*keys)
+                .agg(closing_in(CLAIMS_GROUP).alias("claims"), closing_in(PREMIUM_GROUP).alias("premiums")))
+    rows = member_month_costs_by_carrier_quarter(star).join(closings, keys, "left")
+    in_year = Window.partitionBy("carrier_id", "year").orderBy("quarter").rangeBetween(Window.unboundedPreceding, 0)
+    four_quarters = Window.partitionBy("carrier_id").orderBy(F.col("year") * 4 + F.col("quarter")).rangeBetween(-3, 0)
+    sums = ["member_months", "premium_revenue", "claims_expense"]
+    return rows.select(*keys, F.count(F.lit(1)).over(four_quarters).alias("quarters"),
+                       *[F.sum(c).over(in_year).alias(f"{c}_ytd") for c in sums], *[F.sum(c).over(four_quarters).alias(f"{c}_12m") for c in sums],
+                       safe_ratio(F.sum("claims").over(four_quarters), F.sum("premiums").over(four_quarters)).alias("loss_ratio_12m"))
+
+
 def municipality_map(enrollment: DataFrame) -> DataFrame:
     """Lives per municipality code and month of staged enrollment, with the code's most frequent city and state name."""
     rows = enrollment.groupBy("period", "city_code", "city", "state").agg(
