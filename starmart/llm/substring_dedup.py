@@ -32,8 +32,7 @@ WORDS_AT_ONCE = 400_000
 GAP = np.uint64(0)  # stands between two documents
 ONE = np.uint64(1)  # lowest bit of a name: set for symbols of several words, not for a word or gap
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-COMPARED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
-                      ("hashes", pa.binary())])
+COMPARED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("hashes", pa.binary())])
 
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]  # names; the stretches of words they depend on: start, end
 
@@ -118,8 +117,17 @@ def window_hashes(words: np.ndarray, window: int, factor: np.uint64 = ODD) -> np
 
 def _places(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, done: bool) -> pa.RecordBatch:
     keys = keys >> np.uint64(24)  # symbols that share a short key meet for nothing, but move in less space
-    return pa.record_batch({"key": keys.view(np.int64), "doc_id": ids, "start": starts.astype(np.int32),
-                            "n": counts.astype(np.int32), "done": np.full(len(keys), done)})
+    return pa.record_batch({"key": keys.view(np.int64), "doc_id": ids, "place": packed(starts, counts) | int(done)})
+
+
+def packed(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Stretches in one number each: the first window, how many there are, and a free last bit."""
+    return starts.astype(np.int64) << 31 | counts.astype(np.int64) << 1
+
+
+def unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and count of stretches."""
+    return places >> 31, places >> 1 & (1 << 30) - 1
 
 
 def _runs(*parts: np.ndarray) -> np.ndarray:
@@ -192,10 +200,10 @@ def _hash_windows(window: int):
             for doc_id, text, hits in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("hits")):
                 hits = hits.values
                 hashes = window_hashes(name_words(text.as_py().encode().split()), window, MIX)
-                key, start, n, done = (hits.field(name).to_numpy(zero_copy_only=False) for name in ("key", "start", "n", "done"))
-                rows += [(k, doc_id, s, m, b"" if d else hashes[s:s + m].tobytes())
-                         for k, s, m, d in zip(key.tolist(), start.tolist(), n.tolist(), done.tolist())]
-            columns = list(zip(*rows)) or [()] * 5
+                key, place = (hits.field(name).to_numpy() for name in ("key", "place"))
+                rows += [(k, doc_id, p, b"" if p & 1 else hashes[s:s + m].tobytes())
+                         for k, p, s, m in zip(key.tolist(), place.tolist(), *(x.tolist() for x in unpacked(place)))]
+            columns = list(zip(*rows)) or [()] * len(COMPARED)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, COMPARED)], schema=COMPARED)
 
     return hash_windows
@@ -205,7 +213,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of windows that an earlier document holds, from rows sorted by symbol and document."""
     last, known, owner = None, np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     for batch in batches:
-        key, ids, start, n = (batch.column(c).to_numpy() for c in ("key", "doc_id", "start", "n"))
+        key, ids = batch.column("key").to_numpy(), batch.column("doc_id").to_numpy()
+        start, n = unpacked(batch.column("place").to_numpy())
         hashes = batch.column("hashes")
         size = np.diff(np.frombuffer(hashes.buffers()[1], np.int32)[hashes.offset:hashes.offset + len(batch) + 1])
         done = size == 0
@@ -233,13 +242,13 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def compared_windows(docs: DataFrame, window: int) -> DataFrame:
     """Stretches of windows under a symbol that two documents share, with their hashes, and stretches already settled."""
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    places = texts.mapInArrow(_find_occurrences(window), "key long, doc_id long, start int, n int, done boolean")
+    places = texts.mapInArrow(_find_occurrences(window), "key long, doc_id long, place long")
     of_key = W.partitionBy("key")
     shared = (places.select("*", F.min("doc_id").over(of_key).alias("first"), F.max("doc_id").over(of_key).alias("last"))
-              .filter("done OR first < last").groupBy(F.col("doc_id").alias("hit_id"))
-              .agg(F.collect_list(F.struct("key", "start", "n", "done")).alias("hits")))
+              .filter("place % 2 = 1 OR first < last").groupBy(F.col("doc_id").alias("hit_id"))
+              .agg(F.collect_list(F.struct("key", "place")).alias("hits")))
     return (texts.join(shared, F.col("doc_id") == F.col("hit_id")).select("doc_id", "text", "hits")
-            .mapInArrow(_hash_windows(window), "key long, doc_id long, start int, n int, hashes binary"))
+            .mapInArrow(_hash_windows(window), "key long, doc_id long, place long, hashes binary"))
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -248,6 +257,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             .mapInArrow(_settle, "doc_id long, start int, n int"))
 
 
+def covered_words(starts: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
+    """Where each longest run of words inside the given windows begins and ends, in turn."""
+    order = np.argsort(starts, kind="stable")
+    since, until = starts[order], np.maximum.accumulate((starts + counts + window - 1)[order])
+    new = np.flatnonzero(since[1:] > until[:-1])
+    return np.stack([since[np.append(0, new + 1)], until[np.append(new, len(until) - 1)]], axis=1).ravel()
+
+
 def dedup_substrings(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word inside a window of words that a document of smaller id holds as well.
 
@@ -259,22 +276,25 @@ def dedup_substrings(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # Stored, so that its size is known: the texts needn't move to join a table that fits every executor.
+    @F.pandas_udf("array<int>")
+    def passages(starts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([covered_words(s, n, window) for s, n in zip(starts, lengths)], dtype=object)
+
     cuts = stored(repeated_windows(docs, window).groupBy(F.col("doc_id").alias("cut_id"))
-                  .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths")), "repeated-passages")
+                  .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths"))
+                  .select("cut_id", passages("starts", "lengths").alias("cuts")), "repeated-passages")
 
     @F.pandas_udf("n_words long, n_removed long, text string")
-    def keep(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+    def keep(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, since, many in zip(texts, starts, lengths):
+        for text, edges in zip(texts, cuts):
             words = (text or "").encode().split()
             n = len(words)
-            if since is not None:
-                edge = np.zeros(n + 1, dtype=np.int64)
-                np.add.at(edge, since, 1)
-                np.add.at(edge, np.asarray(since) + many + window - 1, -1)
-                words = [w for w, covered in zip(words, np.cumsum(edge)) if not covered]
+            if edges is not None:
+                edges = [0, *edges, n]
+                words = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
             rows.append((n, n - len(words), b" ".join(words).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
     return (docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left")
-            .select("doc_id", keep("text", "starts", "lengths").alias("kept")).select("doc_id", "kept.*"))
+            .select("doc_id", keep("text", "cuts").alias("kept")).select("doc_id", "kept.*"))

@@ -15,7 +15,7 @@ def test_no_frequent_word_gathers_windows():
     names = substring_dedup.name_words(words)
     rows = list(substring_dedup.occurrences([1], [names], 13))
     keys = np.concatenate([r.column("key").to_numpy() for r in rows]).view(np.uint64)
-    windows = np.concatenate([r.column("n").to_numpy() for r in rows])
+    windows = np.concatenate([substring_dedup.unpacked(r.column("place").to_numpy())[1] for r in rows])
     assert not set(keys.tolist()) & set(names.tolist())
     assert np.bincount(np.unique(keys, return_inverse=True)[1], weights=windows).max() < 100
 
@@ -28,4 +28,4 @@ def test_windows_travel_only_under_symbols_that_documents_share(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     compared = substring_dedup.compared_windows(docs, 13).collect()
     assert {r["doc_id"] for r in compared} == {300, 301}
-    assert 48 <= sum(r["n"] for r in compared if r["doc_id"] == 301) < 80
+    assert 48 <= sum(substring_dedup.unpacked(r["place"])[1] for r in compared if r["doc_id"] == 301) < 80
