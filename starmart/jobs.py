@@ -26,6 +26,7 @@ from starmart.plans.measures import MEASURE_NAMES, evaluate
 from starmart.session import checkpoint_dir, scratch_root
 from starmart.sources import delivered
 from starmart.sources.monthly import apply_delivery, publish_months
+from starmart.sources.nested import load_records, nested_fields
 from starmart.sources.store import is_published, load_star, publish_star, star_folder, star_for
 from starmart.sources.versions import new_version, publish
 from starmart.streaming.alerts import run_alerts
@@ -350,6 +351,12 @@ def load_warehouse_from_files(spark, source_dir):
                           _work_folder(spark, "load", source_dir))[0]
 
 
+def load_nested_deliveries(spark, source_dir):
+    """Store nested JSON deliveries with all their fields, and list every field found."""
+    root = _work_folder(spark, "nested", source_dir)
+    return nested_fields(load_records(_table(spark, source_dir, "json_deliveries"), root), root)
+
+
 def raw_row_counts(spark, source_dir):
     """Per source, files, data lines, malformed lines and stored rows of one load."""
     return delivered.raw_row_counts(spark, _ingest(spark, source_dir))
