@@ -5,11 +5,17 @@ placeholder. Windows of template words of the corpus and of the benchmark are
 joined by hash. What fills the placeholders then has to correspond: where the
 question names a thing twice, the document must do so too, and where it names
 two things, the document may not name one.
+
+Some windows are mostly placeholders and would fit any text full of names or
+numbers; those must agree word for word. Questions shorter than a window are
+matched as a whole. Documents are read in one way only; the benchmark, which is
+small, is also read as it would look inside a sentence or in lower case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.storage import stored
 
 WINDOW = 10
-LEAST_PLAIN = 6  # words of a window that are no placeholders
+LEAST_PLAIN = 6  # a window with fewer words that are no placeholders has to agree word for word
 MAX_BROADCAST_WINDOWS = 500_000  # about 100 MB; a larger benchmark is joined by a shuffle
 # Units of measure and money, singular and plural, as separate words.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons "
@@ -26,16 +32,16 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
 NUMBER, NAME, UNIT = "0number", "0name", "0unit"  # no other word keeps a digit
 
 
-def words_and_template(text: Column) -> Column:
+def words_and_template(text: Column, names: bool = True) -> Column:
     """Struct of two arrays of equal length: ``plain`` words without punctuation, and the ``template``.
 
-    A word with a digit is a number; a capitalised word that does not begin a
-    sentence is a name.
+    A word with a digit is a number; with ``names``, a capitalised word is a name.
     """
     bare = lambda t: F.filter(F.split(F.regexp_replace(F.lower(t), r"[^\p{L}\p{M}\p{N}\s]+", ""), r"\s+"),
                               lambda w: w != "")
-    typed = F.regexp_replace(text, r"(?<![^\s])[^\s\p{N}]*\p{N}[^\s]*", NUMBER)
-    typed = F.regexp_replace(typed, r"(?<=[^\s.!?:|]\s)\p{Lu}[^\s]*", NAME)
+    typed = F.regexp_replace(text, r"(?<!\S)[^\s\p{N}]*+\p{N}\S*+", NUMBER)
+    if names:
+        typed = F.regexp_replace(typed, r"(?<!\S)[^\s\p{L}\p{N}]*+\p{Lu}\S*+", NAME)
     typed = F.regexp_replace(typed, rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?![^\s.,;!?])", UNIT)
     return F.struct(bare(text).alias("plain"), bare(typed).alias("template"))
 
@@ -45,25 +51,58 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(template: Column, size: int) -> Column:
-    def hashes(words: Column) -> Column:
-        starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+def _is_slot(word: Column) -> Column:
+    return word.isin(NUMBER, NAME, UNIT)
+
 
-    return _once(F.transform(template, lambda w: F.xxhash64(w)), hashes)
+def _windows(words: Column, sizes: list[int]) -> Column:
+    """Array of ``at``, ``size`` and ``hash`` of every window: of its template, or of its very words if few are plain."""
+    hashes = lambda side: F.transform(words[side], lambda w: F.when(_is_slot(w), F.lit(-1) - F.length(w)).otherwise(
+        F.shiftrightunsigned(F.xxhash64(w), 1)))  # placeholders are below zero, words are not
 
+    def of_size(w: Column, size: int) -> Column:
+        def key(i: Column) -> Column:
+            very_words = F.xxhash64(F.slice(w["plain"], i, size))
+            if size < LEAST_PLAIN:
+                return very_words
+            template = F.slice(w["template"], i, size)
+            most = F.sort_array(template)[size - LEAST_PLAIN]  # below zero if too many are placeholders
+            return F.when(most < 0, very_words).otherwise(F.xxhash64(template))
 
-def _is_slot(word: Column) -> Column:
-    return word.isin(NUMBER, NAME, UNIT)
+        starts = F.when(F.size(w["plain"]) >= size, F.sequence(F.lit(1), F.size(w["plain"]) - size + 1))
+        return F.coalesce(F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.lit(size).alias("size"),
+                                                                 key(i).alias("hash"))), F.array())
+
+    return _once(F.struct(hashes("plain").alias("plain"), hashes("template").alias("template")),
+                 lambda w: reduce(F.concat, [of_size(w, size) for size in sizes]))
+
+
+def _compared(words: Column, at: Column, size: Column) -> Column:
+    """The window's ``template`` and ``plain`` words; the template is the plain words themselves if few are plain."""
+    plain, template = F.slice(words["plain"], at + 1, size), F.slice(words["template"], at + 1, size)
+    enough = F.size(F.filter(template, lambda w: ~_is_slot(w))) >= LEAST_PLAIN
+    return F.struct(F.when(enough, template).otherwise(plain).alias("template"), plain.alias("plain"))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """``hash``, ``item_id``, ``plain`` and ``template`` words of each window with enough plain words."""
-    t = benchmark.filter("text IS NOT NULL").select("item_id", words_and_template(F.col("text")).alias("w"))
-    at = t.select("item_id", "w", F.posexplode(_windows(F.col("w.template"), size)).alias("k", "hash"))
-    rows = at.select("hash", "item_id", F.slice("w.plain", F.col("k") + 1, size).alias("plain"),
-                     F.slice("w.template", F.col("k") + 1, size).alias("template")).distinct()
-    return rows.filter(F.size(F.filter("template", lambda w: ~_is_slot(w))) >= min(size, LEAST_PLAIN))
+    """``hash``, ``size``, ``item_id``, ``plain`` and ``template`` words of each window, in all readings of the items.
+
+    An item of fewer than ``size`` words is one window.
+    """
+    text = F.col("text")
+    first = F.regexp_extract(text, r"^\s*\S*", 0)
+    inside = F.concat(F.lower(first), F.substring(text, F.length(first) + 1, F.length(text)))
+    readings = F.array(words_and_template(text), words_and_template(inside), words_and_template(text, names=False),
+                       F.transform(F.array(words_and_template(text)["plain"]), lambda p: F.struct(
+                           p.alias("plain"), p.alias("template")))[0])
+    read = stored(benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.explode(readings).alias("w"))
+                  .withColumn("size", F.least(F.size("w.plain"), F.lit(size))).filter("size > 0"), "benchmark-readings")
+    sizes = [r["size"] for r in read.select("size").distinct().collect()]  # at most ``size`` numbers
+    parts = [read.filter(F.col("size") == n).select("item_id", "w", F.explode(_windows(F.col("w"), [n])).alias("at"))
+             for n in sizes or [size]]
+    return reduce(DataFrame.union, parts).select(
+        "at.hash", "at.size", "item_id", _compared(F.col("w"), F.col("at.at"), F.col("at.size")).alias("c")
+    ).select("hash", "size", "item_id", "c.plain", "c.template").distinct()
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -71,28 +110,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
 
     Returns ``doc_id``, ``item_id``, ``n_windows`` (shared windows), ``first_word``
     (position of the first, from 0) and ``verbatim`` (some window has the very
-    words of the item). Items and documents of fewer than ``size`` words, null
-    texts and null ids match nothing; rows that repeat a doc_id are taken as
-    repeats of one document.
+    words of the item). An item of fewer than ``size`` words has to be there as
+    a whole, so one of a single word is found wherever that word stands. Items
+    and documents without words, null texts and null ids match nothing; an empty
+    table on either side gives no rows; rows that repeat a doc_id are taken as
+    repeats of one document. Further columns are not read.
     """
     known = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     few = known.count() <= MAX_BROADCAST_WINDOWS
+    sizes = [r["size"] for r in known.select("size").distinct().collect()] or [size]
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    hashes = texts.select("doc_id", F.posexplode(_windows(words_and_template(F.col("text"))["template"], size))
-                          .alias("at", "hash"))
-    hits = hashes.join(F.broadcast(known) if few else known, "hash").distinct()
+    hashes = texts.select("doc_id", F.explode(_windows(words_and_template(F.col("text")), sizes)).alias("w")).select(
+        "doc_id", "w.*")
+    hits = hashes.join(F.broadcast(known) if few else known, ["hash", "size"]).distinct()
     lists = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(
-        F.collect_list(F.struct("at", "item_id", "plain", "template")).alias("hits"))
+        F.collect_list(F.struct("at", "size", "item_id", "plain", "template")).alias("hits"))
     found = (texts.join(lists, F.col("doc_id") == F.col("hit_id"))
              .select("doc_id", F.explode(_once(words_and_template(F.col("text")), lambda w: F.transform(
                  "hits", lambda h: F.struct(
                      h["at"].alias("at"), h["item_id"].alias("item_id"), h["plain"].alias("theirs"),
-                     h["template"].alias("template"), F.slice(w["plain"], h["at"] + 1, size).alias("ours"),
-                     F.slice(w["template"], h["at"] + 1, size).alias("our_template"))))).alias("h"))
-             .select("doc_id", "h.*"))
+                     h["template"].alias("template"), _compared(w, h["at"], h["size"]).alias("c"))))).alias("h"))
+             .select("doc_id", "h.*").withColumn("ours", F.col("c.plain")))
     pairs = F.filter(F.arrays_zip("template", "theirs", "ours"), lambda p: _is_slot(p["template"]))
     different = lambda field: F.size(F.array_distinct(F.transform("pairs", lambda p: p[field])))
-    return (found.filter(F.col("template") == F.col("our_template")).withColumn("pairs", pairs)
+    return (found.filter(F.col("template") == F.col("c.template")).withColumn("pairs", pairs)
             .filter((F.size(F.array_distinct("pairs")) == different("theirs"))
                     & (different("theirs") == different("ours")))
             .groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows"), F.min("at").alias("first_word"),
