@@ -29,26 +29,31 @@ MAX_BROADCAST_WINDOWS = 500_000  # about 100 MB; a larger benchmark is joined by
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons "
          "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
          "month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh").split()
-NUMBER, NAME, UNIT = "0number", "0name", "0unit"  # no other word keeps a digit
+NUMBER, NAME, UNIT = "0number", "0name", "0unit"  # no other word of a template has a digit
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often a function inside refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def words_and_template(text: Column, names: bool = True) -> Column:
     """Struct of two arrays of equal length: ``plain`` words without punctuation, and the ``template``.
 
-    A word with a digit is a number; with ``names``, a capitalised word is a name.
+    A word with a digit is a number; with ``names``, another word with a capital letter is a name.
     """
-    bare = lambda t: F.filter(F.split(F.regexp_replace(F.lower(t), r"[^\p{L}\p{M}\p{N}\s]+", ""), r"\s+"),
-                              lambda w: w != "")
-    typed = F.regexp_replace(text, r"(?<!\S)[^\s\p{N}]*+\p{N}\S*+", NUMBER)
-    if names:
-        typed = F.regexp_replace(typed, r"(?<!\S)[^\s\p{L}\p{N}]*+\p{Lu}\S*+", NAME)
-    typed = F.regexp_replace(typed, rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?![^\s.,;!?])", UNIT)
-    return F.struct(bare(text).alias("plain"), bare(typed).alias("template"))
+    cut = lambda t: F.filter(F.split(F.regexp_replace(t, r"[^\p{L}\p{M}\p{N}\s]+", ""), r"\s+"), lambda w: w != "")
+    is_number = lambda w: w.contains("0")  # with every digit written as 0, no word needs a pattern of its own
 
+    def template(plain: Column, cased: Column) -> Column:
+        def typed(w: Column, i: Column) -> Column:
+            kind = F.when(is_number(w), NUMBER).when(is_number(F.get(cased, i - 1)) & plain[i].isin(UNITS), UNIT)
+            return (kind.when(w != plain[i], NAME) if names else kind).otherwise(plain[i])
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, however often a function inside refers to it."""
-    return F.transform(F.array(value), use)[0]
+        return F.transform(cased, typed)
+
+    both = F.struct(cut(F.lower(text)).alias("plain"), cut(F.regexp_replace(text, r"\p{N}", "0")).alias("cased"))
+    return _once(both, lambda w: F.struct(w["plain"].alias("plain"), template(w["plain"], w["cased"]).alias("template")))
 
 
 def _is_slot(word: Column) -> Column:
@@ -56,8 +61,8 @@ def _is_slot(word: Column) -> Column:
 
 
 def _windows(words: Column, sizes: list[int]) -> Column:
-    """Array of ``at``, ``size`` and ``hash`` of every window: of its template, or of its very words if few are plain."""
-    hashes = lambda side: F.transform(words[side], lambda w: F.when(_is_slot(w), F.lit(-1) - F.length(w)).otherwise(
+    """Array of ``at`` and ``hash`` of every window: of its template, or of its very words if few are plain."""
+    hashes = lambda side: F.transform(side, lambda w: F.when(_is_slot(w), F.lit(-1) - F.length(w)).otherwise(
         F.shiftrightunsigned(F.xxhash64(w), 1)))  # placeholders are below zero, words are not
 
     def of_size(w: Column, size: int) -> Column:
@@ -70,11 +75,10 @@ def _windows(words: Column, sizes: list[int]) -> Column:
             return F.when(most < 0, very_words).otherwise(F.xxhash64(template))
 
         starts = F.when(F.size(w["plain"]) >= size, F.sequence(F.lit(1), F.size(w["plain"]) - size + 1))
-        return F.coalesce(F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.lit(size).alias("size"),
-                                                                 key(i).alias("hash"))), F.array())
+        return F.coalesce(F.transform(starts, lambda i: F.struct((i - 1).alias("at"), key(i).alias("hash"))), F.array())
 
-    return _once(F.struct(hashes("plain").alias("plain"), hashes("template").alias("template")),
-                 lambda w: reduce(F.concat, [of_size(w, size) for size in sizes]))
+    hashed = _once(words, lambda w: F.struct(hashes(w["plain"]).alias("plain"), hashes(w["template"]).alias("template")))
+    return _once(hashed, lambda w: reduce(F.concat, [of_size(w, size) for size in sizes]))
 
 
 def _compared(words: Column, at: Column, size: Column) -> Column:
@@ -98,10 +102,10 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     read = stored(benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.explode(readings).alias("w"))
                   .withColumn("size", F.least(F.size("w.plain"), F.lit(size))).filter("size > 0"), "benchmark-readings")
     sizes = [r["size"] for r in read.select("size").distinct().collect()]  # at most ``size`` numbers
-    parts = [read.filter(F.col("size") == n).select("item_id", "w", F.explode(_windows(F.col("w"), [n])).alias("at"))
+    parts = [read.filter(F.col("size") == n).select("item_id", "w", "size", F.explode(_windows(F.col("w"), [n])).alias("at"))
              for n in sizes or [size]]
     return reduce(DataFrame.union, parts).select(
-        "at.hash", "at.size", "item_id", _compared(F.col("w"), F.col("at.at"), F.col("at.size")).alias("c")
+        "at.hash", "size", "item_id", _compared(F.col("w"), F.col("at.at"), F.col("size")).alias("c")
     ).select("hash", "size", "item_id", "c.plain", "c.template").distinct()
 
 
@@ -122,7 +126,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     hashes = texts.select("doc_id", F.explode(_windows(words_and_template(F.col("text")), sizes)).alias("w")).select(
         "doc_id", "w.*")
-    hits = hashes.join(F.broadcast(known) if few else known, ["hash", "size"]).distinct()
+    hits = hashes.join(F.broadcast(known) if few else known, "hash").distinct()
     lists = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(
         F.collect_list(F.struct("at", "size", "item_id", "plain", "template")).alias("hits"))
     found = (texts.join(lists, F.col("doc_id") == F.col("hit_id"))
