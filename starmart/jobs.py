@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import WarehouseConfig
 from starmart.load import load_warehouse
-from starmart.plans import comparison, cube, history, quality, reports, staging
+from starmart.plans import comparison, cube, history, late_loads, quality, reports, staging
 from starmart.plans import warehouse as wh
 from starmart.plans.measures import MEASURE_NAMES, evaluate
 from starmart.session import checkpoint_dir, scratch_root
@@ -37,6 +37,7 @@ from starmart.streaming.tables import progress_folder, table_files
 
 DEFAULT = WarehouseConfig()
 DELIVERY_DAY = dt.date(2026, 6, 1)  # rows loaded from this day on are the new delivery
+SEEN_FROM = dt.date(2026, 7, 1)  # the month in which late loads are estimated
 LAST_QUARTER = dt.date(2026, 4, 1)  # the quarter whose balances came last
 
 
@@ -293,6 +294,12 @@ def compare_published_stars(spark, source_dir, delivered_since=DELIVERY_DAY, qua
     return comparison.difference_summary(publish(found, f"{_work_folder(spark, 'comparison', source_dir)}/differences"))
 
 
+def expected_final_lives(spark, source_dir, seen_from=SEEN_FROM):
+    """Estimate each month's lives once late loads are in, and store what was known of each month after every delay."""
+    known = late_loads.lives_by_delay(_table(spark, source_dir, "enrollment_counts"), seen_from)
+    return late_loads.expected_final_lives(publish(known, _work_folder(spark, "lives-by-delay", source_dir)))
+
+
 def municipality_map(spark, source_dir):
     """Lives per municipality and month, however the city's name is spelled."""
     return reports.municipality_map(_staged(spark, source_dir).enrollment)
