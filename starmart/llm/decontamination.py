@@ -61,9 +61,9 @@ def _is_slot(word: Column) -> Column:
 
 
 def _windows(words: Column, sizes: list[int]) -> Column:
-    """Array of ``at`` and ``hash`` of every window: of its template, or of its very words if few are plain."""
-    hashes = lambda side: F.transform(side, lambda w: F.when(_is_slot(w), F.lit(-1) - F.length(w)).otherwise(
-        F.shiftrightunsigned(F.xxhash64(w), 1)))  # placeholders are below zero, words are not
+    """For each size the hashes of all windows: of their templates, or of their very words where few are plain."""
+    def hashed_template(template: Column, plain: Column) -> Column:  # placeholders are below zero, words are not
+        return F.transform(template, lambda t, i: F.when(_is_slot(t), F.lit(-1) - F.length(t)).otherwise(plain[i]))
 
     def of_size(w: Column, size: int) -> Column:
         def key(i: Column) -> Column:
@@ -75,10 +75,12 @@ def _windows(words: Column, sizes: list[int]) -> Column:
             return F.when(most < 0, very_words).otherwise(F.xxhash64(template))
 
         starts = F.when(F.size(w["plain"]) >= size, F.sequence(F.lit(1), F.size(w["plain"]) - size + 1))
-        return F.coalesce(F.transform(starts, lambda i: F.struct((i - 1).alias("at"), key(i).alias("hash"))), F.array())
+        return F.coalesce(F.transform(starts, key), F.array())
 
-    hashed = _once(words, lambda w: F.struct(hashes(w["plain"]).alias("plain"), hashes(w["template"]).alias("template")))
-    return _once(hashed, lambda w: reduce(F.concat, [of_size(w, size) for size in sizes]))
+    hashed = _once(words, lambda w: _once(
+        F.transform(w["plain"], lambda p: F.shiftrightunsigned(F.xxhash64(p), 1)),
+        lambda plain: F.struct(plain.alias("plain"), hashed_template(w["template"], plain).alias("template"))))
+    return _once(hashed, lambda w: F.array(*[of_size(w, size) for size in sizes]))
 
 
 def _compared(words: Column, at: Column, size: Column) -> Column:
@@ -102,10 +104,10 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     read = stored(benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.explode(readings).alias("w"))
                   .withColumn("size", F.least(F.size("w.plain"), F.lit(size))).filter("size > 0"), "benchmark-readings")
     sizes = [r["size"] for r in read.select("size").distinct().collect()]  # at most ``size`` numbers
-    parts = [read.filter(F.col("size") == n).select("item_id", "w", "size", F.explode(_windows(F.col("w"), [n])).alias("at"))
+    parts = [read.filter(F.col("size") == n).select("item_id", "w", "size", F.posexplode(_windows(F.col("w"), [n])[0]).alias("at", "hash"))
              for n in sizes or [size]]
     return reduce(DataFrame.union, parts).select(
-        "at.hash", "size", "item_id", _compared(F.col("w"), F.col("at.at"), F.col("size")).alias("c")
+        "hash", "size", "item_id", _compared(F.col("w"), F.col("at"), F.col("size")).alias("c")
     ).select("hash", "size", "item_id", "c.plain", "c.template").distinct()
 
 
@@ -125,7 +127,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     sizes = [r["size"] for r in known.select("size").distinct().collect()] or [size]
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     hashes = texts.select("doc_id", F.explode(_windows(words_and_template(F.col("text")), sizes)).alias("w")).select(
-        "doc_id", "w.*")
+        "doc_id", F.posexplode("w").alias("at", "hash"))
     hits = hashes.join(F.broadcast(known) if few else known, "hash").distinct()
     lists = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(
         F.collect_list(F.struct("at", "size", "item_id", "plain", "template")).alias("hits"))
