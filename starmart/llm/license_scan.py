@@ -29,6 +29,7 @@ NOTICES = {
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -95,13 +96,14 @@ def find_notices(text: str | None, notices: dict[str, list[list[str]]], coverage
             # A notice with enough of its words keeps one of its rarest: enough of them to outnumber the losses.
             spare = int((1 - coverage) * len(form)) + 1
             lookout = sorted(range(len(form)), key=lambda k: len(places[form[k]]))[:spare]
+            versions = {k for k, w in enumerate(form) if w[0].isdigit()}
             seen = -1
             for place in sorted({p - k for k in lookout for p in places[form[k]]}):
                 low = max(0, place - spare)
                 if place <= seen:
                     continue
                 pairs = patience_align(words[low:place + len(form) + spare], form)
-                if len(pairs) >= coverage * len(form):
+                if len(pairs) >= coverage * len(form) and versions <= {k for _, k in pairs}:
                     found.append((len(pairs), len(pairs) / len(form), name, low + pairs[0][0], low + pairs[-1][0]))
                     seen = low + pairs[-1][0]
     taken: list[tuple[int, int]] = []
@@ -114,7 +116,7 @@ def find_notices(text: str | None, notices: dict[str, list[list[str]]], coverage
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, coverage: float = 0.8) -> DataFrame:
     """One row per license notice in a document: ``doc_id``, ``license``, ``first_word``, ``last_word``, ``coverage``.
 
-    At least ``coverage`` of a notice's words must align. Positions count words
+    At least ``coverage`` of a notice's words must align, its version among them. Positions count words
     from 0. Null and empty texts have no notices; repeated rows give repeated
     results.
     """
