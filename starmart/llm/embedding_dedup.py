@@ -26,6 +26,7 @@ SHARD_ROWS = 100_000  # vectors of a shard at most, on average
 BEAM = 32
 AUDITED = 16  # queries of a batch compared with the whole shard; more while none of them has a partner
 RECALL = 0.99
+COMPARED = 1 << 23  # cosines held at once where a query is compared with the whole shard
 SLACK = 1e-4  # single-precision error of a cosine, before the check in double precision
 
 
@@ -70,8 +71,10 @@ def partners(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray,
     beamed = np.ones(len(queries), dtype=bool)
     while len(todo):
         if beam > BEAM and 8 * beam > len(vectors):  # partners fill much of the shard: comparing all takes less than so wide a beam
-            query, node = np.nonzero(queries[todo] @ vectors.T >= least - SLACK)
-            found.append((todo[query], node))
+            step = max(1, COMPARED // len(vectors))
+            for k in range(0, len(todo), step):
+                query, node = np.nonzero(queries[todo[k:k + step]] @ vectors.T >= least - SLACK)
+                found.append((todo[k + query], node))
             beamed[todo], todo = False, todo[:0]
         else:
             ids, sims = hnsw.search_layer(vectors, layers[-1], queries[todo], entry[todo], beam)

@@ -14,6 +14,7 @@ THIN = 16  # each layer has one in THIN nodes of the layer below
 TOP = 1_024  # nodes of the highest layer at most
 KNOWN = 16_384  # so many nodes of a layer are linked by comparing all, which matrix products do faster than searches
 BATCH = 512
+GATHERED = 1 << 18  # vectors copied at once to be compared, so a wide beam takes no more memory than a narrow one
 
 
 def select_links(vectors: np.ndarray, own: np.ndarray, near: np.ndarray, sims: np.ndarray) -> np.ndarray:
@@ -56,7 +57,10 @@ def search_layer(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, en
         near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
         near[seen[live[:, None], near]] = -1
         seen[live[:, None], near] = True
-        new = (vectors[near] @ queries[live][:, :, None])[:, :, 0]
+        new = np.empty(near.shape, dtype=np.float32)
+        step = max(1, GATHERED // near.shape[1])
+        for k in range(0, len(live), step):
+            new[k:k + step] = (vectors[near[k:k + step]] @ queries[live[k:k + step]][:, :, None])[:, :, 0]
         new[near < 0] = -2.0
         all_sims = np.concatenate([sims[live], new], axis=1)
         best = np.argsort(-all_sims, axis=1, kind="stable")[:, :beam]

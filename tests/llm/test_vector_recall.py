@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +43,14 @@ def test_graphs_find_the_links_of_thousands_of_vectors(spark):
     for r in embedding_dedup.near_vectors(table).filter(F.col("n_links") > 0).collect():
         found[r["vec_id"]] = r["n_links"]
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+
+
+def test_a_wide_beam_takes_no_more_memory_than_the_vectors_compared_at_once():
+    rng = np.random.default_rng(2)
+    vectors = embedding_dedup.unit_vectors(rng.normal(size=(6_000, 128))).astype(np.float32)
+    layers = hnsw.build(vectors)
+    tracemalloc.start()
+    hnsw.search_layer(vectors, layers[-1], vectors[:512], np.zeros(512, dtype=np.int64), 1_024)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
