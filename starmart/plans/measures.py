@@ -159,12 +159,14 @@ def _base(star: Star, fact: str, by: Sequence[str], filters: Mapping | None,
     for c in [*by, *(filters or {})]:
         if c not in cols:
             cols.append(c)
+    # Of a column that terms only compare with fixed values, no other value is told apart.
+    compared: dict[str, set] = {}
     for _, scope in terms.values():
-        for c in sorted(scope.columns()):
+        for c, value in scope.fixed:
             if c not in cols:
-                cols.append(c)
+                compared.setdefault(c, set()).add(value)
     values = sorted({v for v, _ in terms.values()})
-    return star.rollup(fact, cols, values)
+    return star.rollup(fact, [*cols, *sorted(compared)], values, compared)
 
 
 def _linked(fact: str, filters: Mapping | None) -> dict:

@@ -7,7 +7,7 @@ names, on surrogate keys (N:1 joins).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,8 +184,12 @@ def carrier_locations(carrier: DataFrame, location: DataFrame) -> DataFrame:
 
 
 def fact_ledger(leaves: DataFrame, calendar: DataFrame, carrier: DataFrame, account: DataFrame,
-                location: DataFrame) -> DataFrame:
-    """Leaf balances keyed by date, carrier, account and headquarters location."""
+                location: DataFrame, parts: int | None = None) -> DataFrame:
+    """Leaf balances keyed by date, carrier, account and headquarters location.
+
+    With ``parts``, balances are dealt into so many tasks, by carrier and date,
+    before their accounts multiply them.
+    """
     f = lookup_keys(leaves, calendar, [("period", "day")], ["date_sk"], broadcast=True)
     f = lookup_keys(f, carrier_locations(carrier, location), [("carrier_id", "carrier_id")],
                     ["carrier_sk", "location_sk"])
@@ -283,29 +287,32 @@ class Star:
             f = f.join(d, sk)
         return f
 
-    def rollup(self, fact: str, columns: Sequence[str], values: Sequence[str]) -> DataFrame:
+    def rollup(self, fact: str, columns: Sequence[str], values: Sequence[str],
+               only: Mapping[str, Collection] | None = None) -> DataFrame:
         """Sum ``values`` of a fact per combination of dimension ``columns``.
 
-        The fact is first summed on just the surrogate keys the columns need
-        (map-side partial aggregation shrinks it before any exchange), then
-        joined to those dimensions and summed again. Every surrogate key
-        matches one dimension row, so the two-step sum equals a direct one.
+        Attributes take the place of surrogate keys before the fact is summed,
+        so each task holds as many sums as the result has cells, not one per
+        fact row. Plans are the exception: their dimension grows with the
+        catalog, so the fact is summed per plan first and joined to it then.
+        Every surrogate key matches one dimension row, so either order gives
+        the same sums. ``only`` names the values of a column that matter to the
+        caller; all others count as NULL there.
         """
         f = self.fact(fact)
-        dims = []
-        for c in columns:
-            if c in f.columns:
-                continue
-            dim = dimension_of(c)
-            if dim not in FACT_DIMENSIONS[fact]:
-                raise KeyError(f"{fact} has no link to the {dim} dimension (column {c!r})")
-            if dim not in dims:
-                dims.append(dim)
-        keys = [DIMENSION_ATTRIBUTES[d][0] for d in dims]
-        keys += [c for c in columns if c in f.columns and c not in keys]
-        pre = f.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-        joined = self.attributes(pre, columns, fact_name=fact)
-        return joined.groupBy(*columns).agg(*[F.sum(v).alias(v) for v in values])
+        plan = [c for c in columns if c not in f.columns and dimension_of(c) == "product"]
+        near = [c for c in columns if c not in plan]
+        rows = self.attributes(f, near, fact_name=fact)
+        for c, kept in (only or {}).items():
+            if c in near:
+                rows = rows.withColumn(c, F.when(F.col(c).isin(list(kept)), F.col(c)))
+        sums = [F.sum(v).alias(v) for v in values]
+        if plan:
+            if "product" not in FACT_DIMENSIONS[fact]:
+                raise KeyError(f"{fact} has no link to the product dimension (column {plan[0]!r})")
+            by_plan = rows.groupBy(*dict.fromkeys([*near, "product_sk"])).agg(*sums)
+            rows = self.attributes(by_plan, plan, fact_name=fact)
+        return rows.groupBy(*columns).agg(*sums)
 
     def persist(self) -> Star:
         """Keep the tables cached; lost partitions are recomputed from the same plan."""
