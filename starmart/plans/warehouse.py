@@ -40,6 +40,7 @@ FACT_DIMENSIONS = {
     "fact_enrollment": ("calendar", "carrier", "location", "product"),
     "fact_ledger": ("calendar", "carrier", "location", "account"),
 }
+FACT_PART_ROWS = 1_000_000  # rows of the ledger fact that one task makes, about
 PRODUCT_ATTRIBUTES = ("contract_type", "coverage", "segment", "plan_status", "reach")
 
 
@@ -183,6 +184,18 @@ def carrier_locations(carrier: DataFrame, location: DataFrame) -> DataFrame:
             .select("carrier_id", "carrier_sk", "location_sk"))
 
 
+def ledger_fact_parts(ledger: DataFrame, account: DataFrame, rows: int = FACT_PART_ROWS) -> int:
+    """How many parts of about ``rows`` rows the ledger fact needs.
+
+    A balance gives a row for each account row of its code, and a code has one
+    for every combination of wordings above it: a small ledger can make a large fact.
+    """
+    codes = account.groupBy("account_code").agg(F.count(F.lit(1)).alias("accounts"))
+    found = (ledger.groupBy("account_code").agg(F.count(F.lit(1)).alias("balances")).join(codes, "account_code")
+             .agg(F.sum(F.col("accounts") * F.col("balances"))).first()[0])
+    return max(1, -(-(found or 0) // rows))
+
+
 def fact_ledger(leaves: DataFrame, calendar: DataFrame, carrier: DataFrame, account: DataFrame,
                 location: DataFrame, parts: int | None = None) -> DataFrame:
     """Leaf balances keyed by date, carrier, account and headquarters location.
@@ -193,6 +206,8 @@ def fact_ledger(leaves: DataFrame, calendar: DataFrame, carrier: DataFrame, acco
     f = lookup_keys(leaves, calendar, [("period", "day")], ["date_sk"], broadcast=True)
     f = lookup_keys(f, carrier_locations(carrier, location), [("carrier_id", "carrier_id")],
                     ["carrier_sk", "location_sk"])
+    if parts:
+        f = f.repartition(parts, "carrier_sk", "date_sk")
     f = lookup_keys(f, account, [("account_code", "account_code")], ["account_sk"])
     return f.select("date_sk", "carrier_sk", "account_sk", "location_sk", "opening", "closing",
                     balance_change("opening", "closing").alias("change"))

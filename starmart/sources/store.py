@@ -30,7 +30,7 @@ from starmart.config import WarehouseConfig
 from starmart.plans.warehouse import (RAW_TABLES, RawTables, Staged, Star, account_base, accounts_from_base,
                                       dim_calendar, dim_carrier, dim_location, dim_product,
                                       enrollment_grain, fact_enrollment, fact_ledger,
-                                      keyed_products, ledger_leaves)
+                                      keyed_products, ledger_fact_parts, ledger_leaves)
 from starmart.operators.filters import keep_prefixes
 from starmart.config import INCOME_STATEMENT_PREFIXES
 from starmart.session import scratch_root
@@ -84,7 +84,8 @@ def publish_star(spark: SparkSession, raw: RawTables, root: str,
         fe = write(lambda: fact_enrollment(grain, calendar, carrier, products_keyed, location,
                                            config.product_key_with_carrier), "fact_enrollment")
         account = account.result()
-        fl = write(lambda: fact_ledger(ledger_leaves(income), calendar, carrier, account, location), "fact_ledger")
+        fl = write(lambda: fact_ledger(ledger_leaves(income), calendar, carrier, account, location,
+                                       ledger_fact_parts(income, account)), "fact_ledger")
         product, fe, fl = product.result(), fe.result(), fl.result()
     tables = {"dim_calendar": calendar, "dim_carrier": carrier, "dim_location": location,
               "dim_product": product, "dim_account": account, "fact_ledger": fl,

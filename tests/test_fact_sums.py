@@ -43,3 +43,10 @@ def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
     assert "HashAggregate(keys=[" in plan
     assert not re.search(r"keys=\[[^\]]*_sk#", plan)
+
+
+def test_a_small_ledger_with_many_wordings_gets_parts_for_its_fact_rows(spark):
+    ledger = spark.createDataFrame([("31",)] * 5 + [("32",)] * 2, "account_code string")
+    account = spark.createDataFrame([("31",)] * 40 + [("32",)] * 3 + [("33",)], "account_code string")
+    assert wh.ledger_fact_parts(ledger, account, rows=50) == 5  # 5 x 40 + 2 x 3 rows
+    assert wh.ledger_fact_parts(ledger.limit(0), account) == 1
