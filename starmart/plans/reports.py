@@ -21,6 +21,7 @@ from starmart.operators.scoped import Scope, attach, attach_one_row, restrict, s
 from starmart.plans.measures import ENROLLMENT, LEDGER, _ranked, all_of, evaluate, terms_table
 from starmart.plans.warehouse import DIMENSION_ATTRIBUTES, Star, dimension_of
 
+SENT_KEYS = 4_000_000  # so many keys of a slicer, 8 bytes each, go to every task rather than the fact's rows to them
 LEVELS = ("level_1", "level_2", "level_3", "level_4")
 # Contract types shown as pivot columns, with their output names.
 CONTRACT_TYPE_COLUMNS = (("Individual ou familiar", "individual"),
@@ -47,6 +48,8 @@ def slice_fact(star: Star, fact: str, filters: Mapping[str, Sequence]) -> DataFr
         if sk not in f.columns:
             continue
         keys = restrict(star.dimension(dim), dim_filters).select(sk)
+        if keys.count() <= SENT_KEYS:
+            keys = F.broadcast(keys)
         f = f.join(keys, sk, "left_semi")
     return f.select(*star.fact(fact).columns)
 

@@ -50,3 +50,14 @@ def test_a_small_ledger_with_many_wordings_gets_parts_for_its_fact_rows(spark):
     account = spark.createDataFrame([("31",)] * 40 + [("32",)] * 3 + [("33",)], "account_code string")
     assert wh.ledger_fact_parts(ledger, account, rows=50) == 5  # 5 x 40 + 2 x 3 rows
     assert wh.ledger_fact_parts(ledger.limit(0), account) == 1
+
+
+def test_slicer_keys_go_to_the_fact_whatever_the_planner_guesses(spark, star):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sliced = reports.enrollment_slice_by_product(star)
+        assert "Exchange hashpartitioning" not in plan_of(sliced)
+        assert sorted(sliced.collect()) == [(1, 1, 1, 1, 2), (1, 2, 1, 2, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
