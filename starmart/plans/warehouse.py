@@ -225,25 +225,24 @@ def enrollment_grain(enrollment: DataFrame) -> DataFrame:
     return enrollment.groupBy(*ENROLLMENT_GRAIN).agg(F.sum("lives").cast("long").alias("lives"))
 
 
-def fact_enrollment(enrollment: DataFrame, calendar: DataFrame, carrier: DataFrame,
+def fact_enrollment(grain: DataFrame, calendar: DataFrame, carrier: DataFrame,
                     products_keyed: DataFrame, location: DataFrame,
                     product_key_with_carrier: bool = False) -> DataFrame:
     """Active lives summed by month, carrier, product and member location.
 
-    Rows are first summed on their natural keys, which keeps the sums exact
-    (every later join multiplies a whole group alike) and shrinks the input of
-    the joins.
+    ``grain`` is the result of ``enrollment_grain``. Summing first keeps the sums
+    exact (every later join multiplies a whole group alike). A surrogate key
+    names one row of its dimension and so one natural key, which is why no two
+    rows of the grain meet in a fact row and nothing is left to sum.
     """
-    pre = enrollment_grain(enrollment)
-    f = lookup_keys(pre, calendar, [("period", "day")], ["date_sk"], broadcast=True)
+    f = lookup_keys(grain, calendar, [("period", "day")], ["date_sk"], broadcast=True)
     f = lookup_keys(f, carrier, [("carrier_id", "carrier_id")], ["carrier_sk"])
+    f = lookup_keys(f, location, [("state", "state"), ("city", "city")], ["location_sk"])
     product_on = [("plan_code", "plan_code")]
     if product_key_with_carrier:
         product_on.append(("carrier_id", "carrier_id"))
     f = lookup_keys(f, products_keyed, product_on, ["product_sk"])
-    f = lookup_keys(f, location, [("state", "state"), ("city", "city")], ["location_sk"])
-    return (f.groupBy("date_sk", "carrier_sk", "product_sk", "location_sk")
-            .agg(F.sum("lives").cast("long").alias("lives")))
+    return f.select("date_sk", "carrier_sk", "product_sk", "location_sk", "lives")
 
 
 @dataclass
@@ -360,7 +359,7 @@ def build_star(spark: SparkSession, raw: RawTables,
     # before the leaf test leaves the income-statement leaves unchanged.
     leaves = ledger_leaves(income)
     fl = fact_ledger(leaves, calendar, carrier, account, location)
-    fe = fact_enrollment(st.enrollment, calendar, carrier, products_keyed, location,
+    fe = fact_enrollment(enrollment_grain(st.enrollment), calendar, carrier, products_keyed, location,
                          config.product_key_with_carrier)
     return Star(config, st, calendar, carrier, location, product, account, fl, fe,
                 products_keyed=products_keyed, leaves=leaves)

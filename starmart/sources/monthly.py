@@ -53,7 +53,7 @@ def _write_months(spark: SparkSession, root: str, months: set[dt.date], config:
     """Build the fact of the given months from all rows loaded for them, and replace just these partitions."""
     tables = {name: spark.read.parquet(f"{root}/{name}") for name in ("dim_calendar", "dim_carrier", "product_keys", "dim_location")}
     rows = loaded_rows(spark, root).where(F.col("period").isin(sorted(months)))
-    fact = fact_enrollment(rows, tables["dim_calendar"], tables["dim_carrier"], tables["product_keys"], tables["dim_location"],
+    fact = fact_enrollment(enrollment_grain(rows), tables["dim_calendar"], tables["dim_carrier"], tables["product_keys"], tables["dim_location"],
                            config.product_key_with_carrier)
     path, fact = f"{root}/fact_enrollment", publish(fact, f"{root}/rebuilt")
     (fact.repartition("date_sk", F.pmod(F.xxhash64("carrier_sk", "product_sk", "location_sk"), F.lit(8)))

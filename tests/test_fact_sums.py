@@ -61,3 +61,12 @@ def test_slicer_keys_go_to_the_fact_whatever_the_planner_guesses(spark, star):
         assert sorted(sliced.collect()) == [(1, 1, 1, 1, 2), (1, 2, 1, 2, 3)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_summed_enrollment_is_not_summed_again(spark, star):
+    grain = spark.createDataFrame([(dt.date(2025, 1, 1), "312827", "p", "CE", "A", 5)],
+                                  "period date, carrier_id string, plan_code string, state string, city string, lives long")
+    keyed = star.product.withColumnRenamed("plan_status", "status")
+    fact = wh.fact_enrollment(grain, star.calendar, star.carrier, keyed, star.location)
+    assert "Aggregate" not in plan_of(fact)
+    assert fact.collect() == [(1, 1, 1, 1, 5)]
