@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.scoped import attach
 from starmart.plans.warehouse import Star
 
 DIMENSIONS = ["month", "region", "modality", "carrier_group", "contract_type"]
@@ -29,12 +30,17 @@ def market_cube(cells: DataFrame) -> DataFrame:
 
     ``grouping`` names the dimensions grouped by; the others are null. ``plans``
     is an estimate, ``carriers`` is exact.
+
+    Sketches are merged over carriers first: the cells left are as few as the
+    dimensions have combinations, and only they are repeated for each grouping.
     """
     def name(k: int, dimension: str) -> Column:  # the first dimension is the highest bit, set where it is left out
         left_out = F.shiftright(F.grouping_id(), len(DIMENSIONS) - 1 - k).bitwiseAND(F.lit(1))
         return F.when(left_out == 0, F.lit(dimension))
 
-    found = cells.cube(*DIMENSIONS).agg(
-        F.concat_ws(",", *[name(k, d) for k, d in enumerate(DIMENSIONS)]).alias("grouping"), F.sum("lives").alias("lives"),
-        F.count_distinct("carrier_id").alias("carriers"), F.hll_sketch_estimate(F.hll_union_agg("plan_sketch")).alias("plans"))
-    return found.select("grouping", *DIMENSIONS, "lives", "carriers", "plans")
+    grouping = F.concat_ws(",", *[name(k, d) for k, d in enumerate(DIMENSIONS)]).alias("grouping")
+    merged = cells.groupBy(*DIMENSIONS).agg(F.sum("lives").alias("lives"), F.hll_union_agg("plan_sketch").alias("plan_sketch"))
+    found = merged.cube(*DIMENSIONS).agg(
+        grouping, F.sum("lives").alias("lives"), F.hll_sketch_estimate(F.hll_union_agg("plan_sketch")).alias("plans"))
+    carriers = cells.cube(*DIMENSIONS).agg(grouping, F.count_distinct("carrier_id").alias("carriers"))
+    return attach(found, carriers, ["grouping", *DIMENSIONS]).select("grouping", *DIMENSIONS, "lives", "carriers", "plans")

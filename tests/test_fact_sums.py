@@ -8,7 +8,7 @@ import re
 import pytest
 
 from starmart.config import WarehouseConfig
-from starmart.plans import reports
+from starmart.plans import cube, reports
 from starmart.plans import warehouse as wh
 
 
@@ -70,3 +70,12 @@ def test_summed_enrollment_is_not_summed_again(spark, star):
     fact = wh.fact_enrollment(grain, star.calendar, star.carrier, keyed, star.location)
     assert "Aggregate" not in plan_of(fact)
     assert fact.collect() == [(1, 1, 1, 1, 5)]
+
+
+def test_plan_sketches_are_merged_before_they_are_repeated_for_each_grouping(spark):
+    cells = spark.sql("""SELECT DATE'2025-01-01' AS month, 'S' AS region, 'm' AS modality, 'g' AS carrier_group, 't' AS contract_type,
+                         carrier_id, sum(id) AS lives, hll_sketch_agg(id, 12) AS plan_sketch
+                         FROM (SELECT id, string(id % 3) AS carrier_id FROM range(9)) GROUP BY carrier_id""")
+    found = cube.market_cube(cells)
+    assert re.search(r"keys=\[(?![^\]]*grouping_id)[^\]]*\], functions=\[[^\n]*hll_union", plan_of(found))
+    assert {(r["lives"], r["carriers"], r["plans"]) for r in found.collect()} == {(36, 3, 9)} and found.count() == 32
