@@ -40,6 +40,7 @@ def star(spark):
     "premium_revenue_by_carrier_quarter",
     "focal_market_share_by_city",
     "region_breakdown_both_facts",
+    "carrier_scorecard",
 ])
 def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
