@@ -41,6 +41,7 @@ def star(spark):
     "focal_market_share_by_city",
     "region_breakdown_both_facts",
     "carrier_scorecard",
+    "finance_pivot_carrier_by_group",
 ])
 def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
