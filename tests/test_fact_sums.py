@@ -42,6 +42,7 @@ def star(spark):
     "region_breakdown_both_facts",
     "carrier_scorecard",
     "finance_pivot_carrier_by_group",
+    "operating_profit_by_carrier_year",
 ])
 def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
