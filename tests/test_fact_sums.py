@@ -44,6 +44,7 @@ def star(spark):
     "finance_pivot_carrier_by_group",
     "operating_profit_by_carrier_year",
     "critical_loss_ratio_by_carrier_year",
+    "other_expenses_by_carrier_year",
 ])
 def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
