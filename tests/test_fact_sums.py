@@ -46,6 +46,7 @@ def star(spark):
     "critical_loss_ratio_by_carrier_year",
     "other_expenses_by_carrier_year",
     "loss_ratio_by_carrier_quarter",
+    "trailing_year_results_by_carrier",
 ])
 def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
