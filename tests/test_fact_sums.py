@@ -48,6 +48,7 @@ def star(spark):
     "loss_ratio_by_carrier_quarter",
     "trailing_year_results_by_carrier",
     "member_month_costs_by_carrier_quarter",
+    "claims_expense_by_carrier_quarter",
 ])
 def test_reports_sum_facts_by_attributes_not_by_surrogate_keys(star, report):
     plan = plan_of(getattr(reports, report)(star))
