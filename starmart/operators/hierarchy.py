@@ -24,7 +24,9 @@ def keep_leaves(df: DataFrame, code: str, within: Sequence[str]) -> DataFrame:
     ``code`` are never dropped and never cause a drop. Instead of a theta join,
     each code lists its proper prefixes (at most its length); the distinct
     (group, prefix) pairs are the parents, removed with an equi anti-join whose
-    keys include the code, so a large group still spreads over many tasks.
+    keys include the code, so a large group still spreads over many tasks. The
+    join sorts both sides: stored ledgers are so well compressed that their file
+    size would let the planner send millions of parents to every task.
     """
     keys = list(within)
     complete = F.lit(True)
@@ -33,7 +35,7 @@ def keep_leaves(df: DataFrame, code: str, within: Sequence[str]) -> DataFrame:
     parents = (df.where(complete)
                .select(*keys, F.explode(proper_prefixes(code)).alias(code))
                .distinct())
-    return df.join(parents, keys + [code], "left_anti").select(*df.columns)
+    return df.join(parents.hint("merge"), keys + [code], "left_anti").select(*df.columns)
 
 
 def flatten_hierarchy(df: DataFrame, code: str, label: str,

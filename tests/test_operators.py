@@ -56,6 +56,12 @@ def test_keep_leaves_on_one_hot_group(spark):
     assert_same_rows(brute_leaves(rows), keep_leaves(df, "code", ["carrier", "period"]).collect())
 
 
+def test_parents_are_not_sent_whole_to_every_task(spark):
+    df = spark.createDataFrame(LEDGER, "carrier string, period date, code string, closing int")
+    plan = keep_leaves(df, "code", ["carrier", "period"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_assign_keys_is_gap_free_and_ordered_across_buckets(spark):
     rows = [(i % 37, None if i % 11 == 0 else f"n{i % 13}", i) for i in range(2000)]
     df = spark.createDataFrame(rows, "a int, b string, c int")
