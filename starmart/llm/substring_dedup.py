@@ -244,10 +244,12 @@ def compared_windows(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     places = texts.mapInArrow(_find_occurrences(window), "key long, doc_id long, place long")
     of_key = W.partitionBy("key")
-    shared = (places.select("*", F.min("doc_id").over(of_key).alias("first"), F.max("doc_id").over(of_key).alias("last"))
-              .filter("place % 2 = 1 OR first < last").groupBy(F.col("doc_id").alias("hit_id"))
-              .agg(F.collect_list(F.struct("key", "place")).alias("hits")))
-    return (texts.join(shared, F.col("doc_id") == F.col("hit_id")).select("doc_id", "text", "hits")
+    # Stored, so that the many places nobody shares leave the disk before texts and hashes need it.
+    shared = stored(places.select("*", F.min("doc_id").over(of_key).alias("first"), F.max("doc_id").over(of_key).alias("last"))
+                    .filter("place % 2 = 1 OR first < last").select("key", F.col("doc_id").alias("hit_id"), "place"),
+                    "shared-passages")
+    hits = shared.groupBy("hit_id").agg(F.collect_list(F.struct("key", "place")).alias("hits"))
+    return (texts.join(hits, F.col("doc_id") == F.col("hit_id")).select("doc_id", "text", "hits")
             .mapInArrow(_hash_windows(window), "key long, doc_id long, place long, hashes binary"))
 
 

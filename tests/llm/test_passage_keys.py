@@ -29,3 +29,9 @@ def test_windows_travel_only_under_symbols_that_documents_share(spark):
     compared = substring_dedup.compared_windows(docs, 13).collect()
     assert {r["doc_id"] for r in compared} == {300, 301}
     assert 48 <= sum(substring_dedup.unpacked(r["place"])[1] for r in compared if r["doc_id"] == 301) < 80
+
+
+def test_places_that_no_other_document_shares_are_gone_before_texts_move(spark):
+    docs = spark.createDataFrame([(k, " ".join(f"w{k * j}" for j in range(40))) for k in (1, 2)], "doc_id long, text string")
+    plan = substring_dedup.compared_windows(docs, 13)._jdf.queryExecution().executedPlan().toString()
+    assert "shared-passages" in plan and "Window" not in plan
