@@ -18,7 +18,7 @@ from starmart.functions import title_case
 from starmart.operators.filters import keep_prefixes
 from starmart.operators.hierarchy import keep_leaves, proper_prefixes
 from starmart.operators.scoped import attach_one_row
-from starmart.plans.warehouse import ENROLLMENT_GRAIN, Star, carrier_locations
+from starmart.plans.warehouse import ENROLLMENT_GRAIN, Star, carrier_locations, dealt_by_grain
 
 
 def _lookup(df: DataFrame, keys: DataFrame, pairs: list[tuple[str, str]], name: str) -> DataFrame:
@@ -63,7 +63,7 @@ def ledger_join_losses(ledger: DataFrame, calendar: DataFrame, carrier: DataFram
 def _enrollment_reasons(enrollment: DataFrame, calendar: DataFrame, carrier: DataFrame,
                         product: DataFrame, location: DataFrame) -> DataFrame:
     """Staged rows and lives per natural key, with the first lookup that drops them or 'kept'."""
-    rows = enrollment.groupBy(*ENROLLMENT_GRAIN).agg(F.count(F.lit(1)).alias("rows"), F.sum("lives").alias("lives"))
+    rows = dealt_by_grain(enrollment).groupBy(*ENROLLMENT_GRAIN).agg(F.count(F.lit(1)).alias("rows"), F.sum("lives").alias("lives"))
     rows = _lookup(rows, calendar, [("period", "day")], "in_calendar")
     rows = _lookup(rows, carrier, [("carrier_id", "carrier_id")], "known_carrier")
     rows = _lookup(rows, product, [("plan_code", "plan_code")], "known_plan")

@@ -41,6 +41,7 @@ FACT_DIMENSIONS = {
     "fact_ledger": ("calendar", "carrier", "location", "account"),
 }
 FACT_PART_ROWS = 1_000_000  # rows of the ledger fact that one task makes, about
+GRAIN_PART_ROWS = 500_000  # rows of staged enrollment that one task sums, about
 PRODUCT_ATTRIBUTES = ("contract_type", "coverage", "segment", "plan_status", "reach")
 
 
@@ -216,13 +217,25 @@ def fact_ledger(leaves: DataFrame, calendar: DataFrame, carrier: DataFrame, acco
 ENROLLMENT_GRAIN = ("period", "carrier_id", "plan_code", "state", "city")
 
 
-def enrollment_grain(enrollment: DataFrame) -> DataFrame:
+def dealt_by_grain(enrollment: DataFrame, rows: int = GRAIN_PART_ROWS) -> DataFrame:
+    """Staged keys and lives dealt out by natural key, in parts of about ``rows`` rows.
+
+    Grouping by ``ENROLLMENT_GRAIN`` then needs no further shuffle, and a task's
+    memory depends neither on the input's size nor on how its files are split.
+    Few rows share all these keys, so sums made before the shuffle would hold
+    nearly every row of a file part in memory and save little of the shuffle.
+    """
+    parts = max(1, -(-enrollment.count() // rows))
+    return enrollment.select(*ENROLLMENT_GRAIN, "lives").repartition(parts, *ENROLLMENT_GRAIN)
+
+
+def enrollment_grain(enrollment: DataFrame, rows: int = GRAIN_PART_ROWS) -> DataFrame:
     """Staged lives summed on the natural keys the fact and the location dimension use.
 
     Summing again is harmless, so the result can stand in for the staged rows
-    wherever only these columns are read.
+    wherever only these columns are read. Each task sums about ``rows`` rows.
     """
-    return enrollment.groupBy(*ENROLLMENT_GRAIN).agg(F.sum("lives").cast("long").alias("lives"))
+    return dealt_by_grain(enrollment, rows).groupBy(*ENROLLMENT_GRAIN).agg(F.sum("lives").cast("long").alias("lives"))
 
 
 def fact_enrollment(grain: DataFrame, calendar: DataFrame, carrier: DataFrame,

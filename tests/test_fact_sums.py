@@ -63,6 +63,18 @@ def test_a_small_ledger_with_many_wordings_gets_parts_for_its_fact_rows(spark):
     assert wh.ledger_fact_parts(ledger.limit(0), account) == 1
 
 
+def test_enrollment_is_summed_in_parts_of_bounded_size(spark):
+    # Made up for the test: 60 keys, each of them twice, one key with NULLs.
+    staged = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), "312827", str(i % 60) if i % 60 else None, "CE" if i % 60 else None, "A", i) for i in range(120)],
+        "period date, carrier_id string, plan_code string, state string, city string, lives int")
+    grain = wh.enrollment_grain(staged, rows=15)
+    assert "Aggregate" not in plan_of(grain).partition("Exchange")[2]  # no part of the input is summed whole
+    assert grain.rdd.getNumPartitions() == 8
+    assert {r["plan_code"]: r["lives"] for r in grain.collect()} == {str(i) if i else None: 2 * i + 60 for i in range(60)}
+    assert grain.count() == 60 and wh.enrollment_grain(staged.limit(0)).count() == 0
+
+
 def test_slicer_keys_go_to_the_fact_whatever_the_planner_guesses(spark, star):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
